@@ -61,3 +61,23 @@ def with_station_district(trips: DataFrame, stations: DataFrame, station_col: st
     dims = stations.select(F.col("station_id").alias(station_col),
                            clean_label("district").alias(out))
     return lookup_join(trips, dims, [station_col], how="left", null_safe=False)
+
+
+# DuckDB fragments used by the reference SQL of the trip jobs.  They state
+# the same rules as the expressions above, independently of Spark.
+SQL_BIKE_TYPE = "nullif(lower(regexp_replace(bike_type, '^\\s+|\\s+$', '', 'g')), '')"
+SQL_FARE_REST = ("replace(regexp_replace(regexp_replace(regexp_replace(fare_text, '\\s+', '', 'g'),"
+                 " '€', '', 'g'), 'EUR', '', 'gi'), ',', '.')")
+SQL_FARE = (f"(CASE WHEN regexp_full_match({SQL_FARE_REST}, '[0-9]+(\\.[0-9]{{1,2}})?') "
+            f"THEN TRY_CAST({SQL_FARE_REST} AS DECIMAL(10,2)) "
+            f"WHEN upper({SQL_FARE_REST}) = 'FREE' THEN CAST(0 AS DECIMAL(10,2)) END)")
+SQL_DURATION = "((epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0)"
+SQL_CLOSED = "(ended_at IS NOT NULL AND ended_at > started_at)"
+SQL_FINITE_DISTANCE = "(distance_m IS NOT NULL AND isfinite(distance_m))"
+SQL_VALID_DISTANCE = f"({SQL_FINITE_DISTANCE} AND distance_m >= 0)"
+SQL_CURRENT_TRIPS = ("cur AS (SELECT * FROM trips QUALIFY row_number() OVER "
+                     "(PARTITION BY trip_id ORDER BY received_at DESC) = 1)")
+SQL_CLEAN_DISTRICT = ("nullif(lower(regexp_replace(regexp_replace(nfc_normalize(district), '\\s+', ' ', 'g'),"
+                      " '^ | $', '', 'g')), '')")
+SQL_CLEAN_NAME = SQL_CLEAN_DISTRICT.replace("district", "name")
+SQL_STATION_DISTRICTS = f"sd AS (SELECT station_id, {SQL_CLEAN_DISTRICT} AS district FROM stations)"

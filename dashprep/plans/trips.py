@@ -17,6 +17,13 @@ from dashprep.operators.summarize import (describe_columns, pivot_table, subtota
                                           value_counts)
 from dashprep.plans.common import (bike_type_norm, closed, current_trips, duration_s, fare_eur,
                                    valid_distance)
+from dashprep.plans.common import SQL_BIKE_TYPE as _BT
+from dashprep.plans.common import SQL_CLOSED as _CLOSED
+from dashprep.plans.common import SQL_CURRENT_TRIPS as _CUR
+from dashprep.plans.common import SQL_DURATION as _DUR
+from dashprep.plans.common import SQL_FARE as _FARE
+from dashprep.plans.common import SQL_FINITE_DISTANCE as _FIN
+from dashprep.plans.common import SQL_VALID_DISTANCE as _VALID
 from dashprep.sources.tables import TableSet
 
 TRIP_COLUMNS = ["trip_id", "rider_id", "bike_id", "start_station_id", "end_station_id",
@@ -300,3 +307,216 @@ def dashboard_entry_page(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def month_of(c: str):
     return month_start(c)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+
+_TRIP_COLS = ", ".join(TRIP_COLUMNS)
+
+DEDUPE_TRIPS_SQL = f"WITH {_CUR} SELECT {_TRIP_COLS} FROM cur"
+
+PARSE_FARE_TEXT_SQL = f"SELECT trip_id, received_at, fare_text, {_FARE} AS fare_eur FROM trips"
+
+TRIP_DERIVED_COLUMNS_SQL = f"""
+SELECT trip_id, received_at, {_DUR} AS duration_s, {_DUR} / 60.0 AS duration_min,
+       CASE WHEN {_VALID} AND {_DUR} > 0 THEN distance_m / {_DUR} * 3.6 END AS speed_kmh
+FROM trips"""
+
+FILTER_TRIPS_SQL = f"""
+SELECT {_TRIP_COLS} FROM trips
+WHERE {_BT} IN ('electric', 'cargo')
+  AND started_at BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-03-31 23:59:59.999999'
+  AND contains(fare_text, '€')"""
+
+FILL_MISSING_DISTANCE_SQL = f"""
+WITH t AS (SELECT trip_id, received_at, {_BT} AS bike_type_norm,
+                  CASE WHEN NOT isnan(distance_m) THEN distance_m END AS d FROM trips),
+     m AS (SELECT bike_type_norm, avg(d) AS mean_d FROM t GROUP BY 1)
+SELECT t.trip_id, t.received_at, t.bike_type_norm, coalesce(t.d, m.mean_d) AS distance_m,
+       t.d IS NULL AS was_filled
+FROM t LEFT JOIN m ON t.bike_type_norm IS NOT DISTINCT FROM m.bike_type_norm"""
+
+TRIP_DATE_PARTS_SQL = """
+SELECT trip_id, received_at, CAST(year(started_at) AS INT) AS year,
+       CAST(quarter(started_at) AS INT) AS quarter, CAST(month(started_at) AS INT) AS month,
+       CAST(day(started_at) AS INT) AS day, CAST(isodow(started_at) - 1 AS INT) AS weekday,
+       CAST(hour(started_at) AS INT) AS hour
+FROM trips"""
+
+FLATTEN_TRIP_PROPS_SQL = """
+WITH p AS (SELECT trip_id, received_at,
+                  CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN props END AS j
+           FROM trips)
+SELECT trip_id, received_at, json_extract_string(j, '$.app') AS app,
+       json_extract_string(j, '$.ver') AS ver, json_extract_string(j, '$.promo') AS promo,
+       TRY_CAST(json_extract(j, '$.battery_start') AS INT) AS battery_start,
+       json_extract_string(j, '$.device.os') AS device_os,
+       json_extract_string(j, '$.device.model') AS device_model
+FROM p"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(started_at AS DATE) AS day, count(*) AS n_records,
+       count(*) FILTER (WHERE received_at > coalesce(ended_at, started_at) + INTERVAL 24 HOUR) AS n_late,
+       (count(*) FILTER (WHERE received_at > coalesce(ended_at, started_at) + INTERVAL 24 HOUR))
+         / count(*) AS late_share
+FROM trips GROUP BY 1"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH t AS (SELECT trips.*, s.station_id AS known FROM trips
+           LEFT JOIN stations s ON trips.start_station_id = s.station_id),
+     g AS (SELECT trip_id, received_at, count(*) AS n,
+                  max(received_at) OVER (PARTITION BY trip_id) AS latest
+           FROM trips GROUP BY trip_id, received_at),
+     n AS (SELECT count(*) AS n_rows FROM trips)
+SELECT 'open_trip' AS "check", (SELECT n_rows FROM n) AS n_rows,
+       count(*) FILTER (WHERE ended_at IS NULL) AS n_bad FROM t
+UNION ALL SELECT 'ends_before_start', (SELECT n_rows FROM n),
+       count(*) FILTER (WHERE ended_at IS NOT NULL AND ended_at <= started_at) FROM t
+UNION ALL SELECT 'bad_distance', (SELECT n_rows FROM n),
+       count(*) FILTER (WHERE distance_m IS NULL OR isnan(distance_m) OR distance_m < 0) FROM t
+UNION ALL SELECT 'bad_fare', (SELECT n_rows FROM n), count(*) FILTER (WHERE {_FARE} IS NULL) FROM t
+UNION ALL SELECT 'unknown_station', (SELECT n_rows FROM n),
+       count(*) FILTER (WHERE start_station_id IS NULL OR known IS NULL) FROM t
+UNION ALL SELECT 'bad_bike_type', (SELECT n_rows FROM n),
+       count(*) FILTER (WHERE {_BT} IS NULL OR {_BT} NOT IN ('classic', 'electric', 'cargo')) FROM t
+UNION ALL SELECT 'repeated_record', (SELECT n_rows FROM n), CAST(sum(n - 1) AS BIGINT) FROM g
+UNION ALL SELECT 'superseded', (SELECT n_rows FROM n),
+       CAST(coalesce(sum(n) FILTER (WHERE received_at < latest), 0) AS BIGINT) FROM g"""
+
+STATION_ACTIVITY_UNION_SQL = f"""
+WITH {_CUR}
+SELECT trip_id, 'departure' AS kind, start_station_id AS station_id, started_at AS ts, rider_id,
+       CAST(NULL AS DOUBLE) AS distance_m FROM cur
+UNION ALL
+SELECT trip_id, 'arrival', end_station_id, ended_at, CAST(NULL AS BIGINT), distance_m
+FROM cur WHERE ended_at IS NOT NULL"""
+
+BIKE_TYPE_COUNTS_SQL = f"""
+WITH {_CUR}
+SELECT {_BT} AS bike_type, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM cur GROUP BY 1"""
+
+DESCRIBE_TRIP_MEASURES_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT {_DUR} AS duration_s, distance_m, CAST({_FARE} AS DOUBLE) AS fare_eur FROM cur),
+     l AS (SELECT 'duration_s' AS "column", duration_s AS x FROM v
+           UNION ALL SELECT 'distance_m', distance_m FROM v
+           UNION ALL SELECT 'fare_eur', fare_eur FROM v),
+     f AS (SELECT "column", CASE WHEN x IS NOT NULL AND isfinite(x) THEN x END AS x FROM l)
+SELECT "column", count(x) AS n, count(*) - count(x) AS n_missing, avg(x) AS mean,
+       stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS q1,
+       quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM f GROUP BY 1"""
+
+HOUR_WEEKDAY_PIVOT_SQL = f"""
+WITH {_CUR},
+     c AS (SELECT hour(started_at) AS h, isodow(started_at) - 1 AS wd FROM cur),
+     hours AS (SELECT CAST(range AS INT) AS hour FROM range(24))
+SELECT hour,
+       count(c.h) FILTER (WHERE wd = 0) AS mon, count(c.h) FILTER (WHERE wd = 1) AS tue,
+       count(c.h) FILTER (WHERE wd = 2) AS wed, count(c.h) FILTER (WHERE wd = 3) AS thu,
+       count(c.h) FILTER (WHERE wd = 4) AS fri, count(c.h) FILTER (WHERE wd = 5) AS sat,
+       count(c.h) FILTER (WHERE wd = 6) AS sun
+FROM hours LEFT JOIN c ON c.h = hours.hour GROUP BY hour"""
+
+CALENDAR_REVENUE_ROLLUP_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT CAST(year(started_at) AS INT) AS year, CAST(quarter(started_at) AS INT) AS quarter,
+                  CAST(month(started_at) AS INT) AS month, {_FARE} AS fare FROM cur)
+SELECT CAST(bit_count(grouping(year, quarter, month)) AS INT) AS level, year, quarter, month,
+       count(*) AS n_trips, CAST(sum(fare) AS DECIMAL(18,2)) AS revenue_eur
+FROM v GROUP BY ROLLUP (year, quarter, month)"""
+
+DISTANCE_HISTOGRAM_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT distance_m AS x FROM cur WHERE {_VALID}),
+     b AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM v),
+     idx AS (SELECT CASE WHEN lo = hi THEN 0
+                         ELSE least(CAST(floor((x - lo) / ((hi - lo) / 50.0)) AS INT), 49) END AS bin
+             FROM v, b),
+     cnt AS (SELECT bin, count(*) AS n FROM idx GROUP BY bin),
+     grid AS (SELECT CAST(range AS INT) AS bin FROM range(50))
+SELECT grid.bin, lo + grid.bin * ((hi - lo) / 50.0) AS lo,
+       CASE WHEN lo = hi THEN hi ELSE lo + (grid.bin + 1) * ((hi - lo) / 50.0) END AS hi,
+       coalesce(cnt.n, 0) AS n
+FROM grid CROSS JOIN b LEFT JOIN cnt ON cnt.bin = grid.bin
+WHERE b.n > 0 AND (grid.bin = 0 OR b.lo <> b.hi)"""
+
+DISTANCE_DURATION_HEATMAP_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT distance_m AS x, {_DUR} / 60.0 AS y FROM cur WHERE {_CLOSED} AND {_FIN})
+SELECT CAST(least(floor(x / 500.0), 39) AS INT) AS x_bin, CAST(least(floor(y / 2.0), 29) AS INT) AS y_bin,
+       count(*) AS n
+FROM v WHERE x >= 0 AND x <= 20000 AND y >= 0 AND y <= 60 GROUP BY 1, 2"""
+
+DURATION_BOX_BY_BIKE_TYPE_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT {_BT} AS bike_type, {_DUR} AS d FROM cur WHERE {_CLOSED}),
+     q AS (SELECT bike_type, count(*) AS n, quantile_cont(d, 0.25) AS q1, quantile_cont(d, 0.5) AS median,
+                  quantile_cont(d, 0.75) AS q3 FROM v GROUP BY 1)
+SELECT q.bike_type, n, q1, median, q3, q3 - q1 AS iqr,
+       min(d) FILTER (WHERE d >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(d) FILTER (WHERE d <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE d < q1 - 1.5 * (q3 - q1) OR d > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN v ON q.bike_type IS NOT DISTINCT FROM v.bike_type
+GROUP BY q.bike_type, n, q1, median, q3"""
+
+TRIP_SCATTER_SAMPLE_SQL = f"""
+WITH {_CUR}
+SELECT trip_id, distance_m, {_DUR} AS duration_s FROM cur
+WHERE {_CLOSED} AND {_VALID}
+ORDER BY md5('7:' || CAST(trip_id AS VARCHAR)), trip_id LIMIT 1000"""
+
+FARE_DISTANCE_TREND_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT {_BT} AS bike_type, CASE WHEN {_VALID} THEN distance_m / 1000.0 END AS x,
+                  CAST({_FARE} AS DOUBLE) AS y FROM cur),
+     w AS (SELECT bike_type, CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x END AS x,
+                  CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y END AS y FROM v),
+     g AS (SELECT bike_type, count(x) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy,
+                  avg(x) AS mx, avg(y) AS my FROM w GROUP BY 1)
+SELECT bike_type, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN my - (cxy / vx) * mx END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM g"""
+
+DURATION_CHART_PANEL_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT {_DUR} / 60.0 AS m FROM cur WHERE {_CLOSED} AND year(started_at) = 2026),
+     cnt AS (SELECT CAST(least(floor(m / 4.0), 29) AS INT) AS bin, count(*) AS n FROM v
+             WHERE m >= 0 AND m <= 120 GROUP BY 1),
+     grid AS (SELECT CAST(range AS INT) AS bin FROM range(30))
+SELECT grid.bin, grid.bin * 4.0 AS lo, (grid.bin + 1) * 4.0 AS hi, coalesce(cnt.n, 0) AS n
+FROM grid LEFT JOIN cnt ON cnt.bin = grid.bin"""
+
+MONTHLY_KPIS_SQL = f"""
+WITH {_CUR},
+     v AS (SELECT started_at >= TIMESTAMP '2026-12-01' AS is_cur, rider_id, {_FARE} AS fare,
+                  CASE WHEN {_CLOSED} THEN {_DUR} / 60.0 END AS minutes
+           FROM cur WHERE started_at >= TIMESTAMP '2026-11-01' AND started_at < TIMESTAMP '2027-01-01'),
+     a AS (SELECT 'trips' AS metric, CAST(count(*) FILTER (WHERE is_cur) AS DOUBLE) AS current,
+                  CAST(count(*) FILTER (WHERE NOT is_cur) AS DOUBLE) AS previous FROM v
+           UNION ALL SELECT 'active_riders', CAST(count(DISTINCT rider_id) FILTER (WHERE is_cur) AS DOUBLE),
+                  CAST(count(DISTINCT rider_id) FILTER (WHERE NOT is_cur) AS DOUBLE) FROM v
+           UNION ALL SELECT 'revenue_eur', coalesce(CAST(sum(fare) FILTER (WHERE is_cur) AS DOUBLE), 0),
+                  coalesce(CAST(sum(fare) FILTER (WHERE NOT is_cur) AS DOUBLE), 0) FROM v
+           UNION ALL SELECT 'mean_duration_min', avg(minutes) FILTER (WHERE is_cur),
+                  avg(minutes) FILTER (WHERE NOT is_cur) FROM v)
+SELECT metric, current, previous, current - previous AS change,
+       (current - previous) / nullif(previous, 0) AS pct_change
+FROM a"""
+
+TRIP_PAGE_SQL = f"""
+WITH {_CUR},
+     o AS (SELECT trip_id, {_FARE} AS fare_eur, started_at,
+                  row_number() OVER (ORDER BY {_FARE} DESC NULLS LAST, trip_id ASC) - 1 AS pos FROM cur)
+SELECT CAST(pos - 75 AS INT) AS page_row, trip_id, fare_eur, started_at FROM o
+WHERE pos >= 75 AND pos < 100"""
+
+DASHBOARD_ENTRY_PAGE_SQL = f"""
+WITH {_CUR},
+     o AS (SELECT *, row_number() OVER (ORDER BY started_at DESC, trip_id DESC) AS rn FROM cur)
+SELECT CAST(rn AS INT) AS row_no, trip_id, started_at, ended_at, start_station_id, bike_type, fare_text
+FROM o WHERE rn <= 50"""
