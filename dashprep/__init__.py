@@ -17,3 +17,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (pandas UDFs, grouped and partition
+# functions) are shipped by value with each task, so executors do not need
+# an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

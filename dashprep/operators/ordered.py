@@ -104,26 +104,30 @@ def top_n(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], n: int,
     return df.withColumn(rank_col, fn.over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
-def running_sum(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
-                values: Mapping[str, Column], chunk: Column) -> DataFrame:
-    """Inclusive running sums per group in ``order_by`` order.
+def running_agg(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
+                values: Mapping[str, Column], chunk: Column, fn: str = "sum",
+                inclusive: bool = True) -> DataFrame:
+    """Running sums or maxima per group in ``order_by`` order.
 
     ``chunk`` must not decrease along ``order_by`` within a group (for
-    example the day of the ordering timestamp).  Rows are ranked within
-    (group, chunk) windows, chunk totals are summed in order per group, and
-    each row adds its chunk's offset: a group with a third of all rows is
-    still spread over as many tasks as it has chunks.  Null inputs are
-    skipped; a running sum is null while every input so far is null.
+    example the day of the ordering timestamp).  Rows are scanned within
+    (group, chunk) windows, chunk totals are combined in order per group,
+    and each row adds its chunk's offset, so a group holding a third of all
+    rows is still spread over as many tasks as it has chunks.  Nulls are
+    skipped; the result is null while every input so far is null.  With
+    ``inclusive=False`` the current row is left out.
     """
+    agg = {"sum": F.sum, "max": F.max}[fn]
     d = df.withColumn("__chunk", chunk)
+    end = Window.currentRow if inclusive else -1
     w_local = (Window.partitionBy(*by, "__chunk").orderBy(*order_by)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = d.withColumns({f"__loc_{o}": F.sum(v).over(w_local) for o, v in values.items()})
-    totals = d.groupBy(*by, "__chunk").agg(*[F.sum(v).alias(f"__tot_{o}") for o, v in values.items()])
+               .rowsBetween(Window.unboundedPreceding, end))
+    local = d.withColumns({f"__loc_{o}": agg(v).over(w_local) for o, v in values.items()})
+    totals = d.groupBy(*by, "__chunk").agg(*[agg(v).alias(f"__tot_{o}") for o, v in values.items()])
     w_prev = (Window.partitionBy(*by).orderBy("__chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*by, "__chunk",
-                            *[F.sum(f"__tot_{o}").over(w_prev).alias(f"__off_{o}") for o in values])
+                            *[agg(f"__tot_{o}").over(w_prev).alias(f"__off_{o}") for o in values])
     keys = [*by, "__chunk"]
     right = offsets.withColumnsRenamed({k: f"__r_{k}" for k in keys})
     cond = None
@@ -131,9 +135,19 @@ def running_sum(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
         test = local[k].eqNullSafe(right[f"__r_{k}"])
         cond = test if cond is None else cond & test
     joined = local.join(right, cond, "left")
-    out = joined.withColumns({
-        o: F.when(F.col(f"__loc_{o}").isNull() & F.col(f"__off_{o}").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col(f"__off_{o}"), F.lit(0)) + F.coalesce(F.col(f"__loc_{o}"), F.lit(0)))
-        for o in values})
-    drop = [c for c in out.columns if c.startswith("__")]
-    return out.drop(*drop)
+
+    def combine(o: str) -> Column:
+        loc, off = F.col(f"__loc_{o}"), F.col(f"__off_{o}")
+        if fn == "max":
+            return F.greatest(loc, off)
+        return (F.when(loc.isNull() & off.isNull(), F.lit(None))
+                 .otherwise(F.coalesce(off, F.lit(0)) + F.coalesce(loc, F.lit(0))))
+
+    out = joined.withColumns({o: combine(o) for o in values})
+    return out.drop(*[c for c in out.columns if c.startswith("__")])
+
+
+def running_sum(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
+                values: Mapping[str, Column], chunk: Column) -> DataFrame:
+    """Inclusive running sums per group; see ``running_agg``."""
+    return running_agg(df, by, order_by, values, chunk, "sum", inclusive=True)
