@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Timestamp text with microseconds, so that a CSV or JSON round trip keeps
 # every timestamp exactly.
@@ -49,6 +50,11 @@ _JSON_OPTIONS = {
 
 _FORMATS = ("parquet", "csv", "json")
 
+# Spark reads an empty quoted CSV field and an empty unquoted one alike as
+# null.  Reading quoted empties as this marker first keeps them apart; the
+# marker is then turned back into the empty string.
+_EMPTY_MARK = "\u0001"
+
 
 def _options(fmt: str, reading: bool) -> dict:
     if fmt == "parquet":
@@ -57,8 +63,7 @@ def _options(fmt: str, reading: bool) -> dict:
     if fmt == "csv":
         opts.update(_CSV_OPTIONS)
         if reading:
-            # On read an empty quoted field is the empty string.
-            opts["emptyValue"] = ""
+            opts["emptyValue"] = _EMPTY_MARK
     else:
         opts.update(_JSON_OPTIONS)
     if not reading:
@@ -82,17 +87,36 @@ def read_table(spark: SparkSession, path: str | Sequence[str], fmt: str = "parqu
     elif fmt == "csv":
         reader = reader.option("inferSchema", "true")
     paths = [path] if isinstance(path, str) else list(path)
-    return reader.load(paths[0] if len(paths) == 1 else paths)
+    df = reader.load(paths[0] if len(paths) == 1 else paths)
+    if fmt == "csv":
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        df = df.withColumns({c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c))
+                             for c in text})
+    return df
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = (), mode: str = "errorifexists", **opts) -> None:
+                partition_by: Sequence[str] = (), mode: str = "errorifexists",
+                files_per_partition: int = 1, **opts) -> None:
     """Export a table; by default the write fails when ``path`` already exists.
 
-    Executors write the files; no rows pass through the Python driver.
+    Executors write the files; no rows pass through the Python driver.  A
+    partitioned write first shuffles rows by the partition columns (plus a
+    hash salt of ``files_per_partition`` values), so each output folder is
+    written by a few tasks instead of every task writing a small file into
+    every folder; raise ``files_per_partition`` for very large partitions.
     """
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {_FORMATS}")
+    if partition_by:
+        keys = [F.col(c) for c in partition_by]
+        if files_per_partition > 1:
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+            keys.append(salt)
+        # An explicit count keeps adaptive execution from folding the
+        # shuffle into a single writing task.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *keys)
     writer = df.write.format(fmt).mode(mode).options(**_options(fmt, reading=False)).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
