@@ -39,16 +39,19 @@ def filter_rows(df: DataFrame, isin: Mapping[str, Iterable] | None = None,
     ``between``: inclusive range; ``contains``: literal, case-sensitive
     substring.  A null in a tested column fails that test.
     """
-    cond = F.lit(True)
+    # A filter drops rows whose condition is null, so a null value fails its
+    # test; the plain comparisons stay eligible for Parquet pushdown.
+    tests = []
     for name, values in (isin or {}).items():
         values = list(values)
-        test = _col(name).isin(values) if values else F.lit(False)
-        cond = cond & F.coalesce(test, F.lit(False))
+        tests.append(_col(name).isin(values) if values else F.lit(False))
     for name, (lo, hi) in (between or {}).items():
-        cond = cond & F.coalesce(_col(name).between(F.lit(lo), F.lit(hi)), F.lit(False))
+        tests.append((_col(name) >= F.lit(lo)) & (_col(name) <= F.lit(hi)))
     for name, fragment in (contains or {}).items():
-        cond = cond & F.coalesce(_col(name).contains(F.lit(fragment)), F.lit(False))
-    return df.where(cond)
+        tests.append(_col(name).contains(F.lit(fragment)))
+    for test in tests:
+        df = df.where(test)
+    return df
 
 
 def coerce_types(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFrame:
