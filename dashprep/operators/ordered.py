@@ -36,7 +36,9 @@ def period_grid(df: DataFrame, by: Sequence[str], period: str, step: str,
     if hi is not None:
         bounds = bounds.withColumn("__hi", hi)
     seq = F.sequence(F.col("__lo"), F.col("__hi"), F.expr(f"INTERVAL {step}"))
-    return bounds.select(*by, F.explode(seq).alias(period))
+    # The planner sizes an exploded grid like its input, which can be far
+    # smaller; the hint keeps the grid from being broadcast.
+    return bounds.select(*by, F.explode(seq).alias(period)).hint("merge")
 
 
 def resample(df: DataFrame, period: str, step: str, metrics: Sequence[Column],
