@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dashprep.operators.clean import is_finite
 from dashprep.operators.combine import lookup_join
+from dashprep.operators.quantiles import exact_quantiles
 
 
 def _bin_grid(spark: SparkSession, bins: int) -> DataFrame:
@@ -92,21 +93,22 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], exact: bool = False,
               accuracy: int = 10000) -> DataFrame:
     """Box-plot statistics per group.
 
-    Quartiles are exact (linear interpolation at ``p (n - 1)``) or
-    approximate (``percentile_approx``, rank error below ``n / accuracy``).
+    Quartiles are exact (linear interpolation at ``p (n - 1)``, by
+    ``exact_quantiles``) or approximate (``percentile_approx``, rank error
+    below ``n / accuracy``).
     Whiskers are the furthest values within 1.5 IQR of the box; outliers
     are the values beyond.  Two aggregate passes: quartiles, then whiskers
     over the rows with their group's quartiles joined in.
     """
     v = F.col(col).cast("double")
     if exact:
-        qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        quart = exact_quantiles(df, col, list(by), [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     else:
         qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
-    quart = (df.groupBy(*by).agg(F.count(v).alias("n"), qs.alias("__qs"))
-               .select(*by, "n", F.col("__qs")[0].alias("q1"), F.col("__qs")[1].alias("median"),
-                       F.col("__qs")[2].alias("q3"))
-               .withColumn("iqr", F.col("q3") - F.col("q1")))
+        quart = (df.groupBy(*by).agg(F.count(v).alias("n"), qs.alias("__qs"))
+                   .select(*by, "n", F.col("__qs")[0].alias("q1"), F.col("__qs")[1].alias("median"),
+                           F.col("__qs")[2].alias("q3")))
+    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(*by, (F.col("q1") - 1.5 * F.col("iqr")).alias("__lo"),
                           (F.col("q3") + 1.5 * F.col("iqr")).alias("__hi"))
     rows = lookup_join(df.select(*by, v.alias("__v")), fences, list(by), how="inner")

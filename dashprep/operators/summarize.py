@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashprep.operators.clean import is_finite
+from dashprep.operators.quantiles import exact_quantiles
 
 
 def _agg_expr(fn: str, col: str | None) -> Column:
@@ -63,34 +64,35 @@ _DESCRIBE = ("n", "n_missing", "mean", "stddev", "min", "q1", "median", "q3", "m
 def describe_columns(df: DataFrame, cols: Sequence[str], exact: bool = False,
                      accuracy: int = 10000, name_col: str = "column") -> DataFrame:
     """Per numeric column: count of present (finite) values, missing, mean,
-    sample deviation, min, quartiles, max, all in one aggregate pass.
+    sample deviation, min, quartiles, max.
 
-    Exact quartiles interpolate linearly at position ``p (n - 1)``;
-    approximate ones use ``percentile_approx`` with ``accuracy``.
+    Moments come from one aggregate pass.  Exact quartiles interpolate
+    linearly at position ``p (n - 1)`` and are computed on the long form
+    (column, value) by ``exact_quantiles``, so no column's values need to
+    fit one task; approximate ones use ``percentile_approx``.
     """
     exprs = []
     for c in cols:
         v = F.when(is_finite(c), F.col(c).cast("double"))
-        if exact:
-            qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
-            qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
-        exprs.append(F.struct(
-            F.lit(c).alias(name_col),
-            F.count(v).alias("n"),
-            (F.count(F.lit(1)) - F.count(v)).alias("n_missing"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("stddev"),
-            F.min(v).alias("min"),
-            qs.alias("qs"),
-            F.max(v).alias("max"),
-        ).alias(f"__d{len(exprs)}"))
+        fields = [F.lit(c).alias(name_col), F.count(v).alias("n"),
+                  (F.count(F.lit(1)) - F.count(v)).alias("n_missing"), F.avg(v).alias("mean"),
+                  F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max")]
+        if not exact:
+            fields.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>").alias("qs"))
+        exprs.append(F.struct(*fields).alias(f"__d{len(exprs)}"))
     wide = df.agg(*exprs)
     long = wide.select(F.explode(F.array(*[F.col(f"__d{i}") for i in range(len(cols))])).alias("d"))
-    return long.select(
-        F.col(f"d.{name_col}").alias(name_col), "d.n", "d.n_missing", "d.mean", "d.stddev", "d.min",
-        F.col("d.qs")[0].alias("q1"), F.col("d.qs")[1].alias("median"), F.col("d.qs")[2].alias("q3"),
-        "d.max")
+    stats = long.select("d.*")
+    if exact:
+        values = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias(name_col), F.when(is_finite(c), F.col(c).cast("double")).alias("x"))
+            for c in cols])).alias("e")).select("e.*")
+        qs = exact_quantiles(values, "x", [name_col], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+        stats = stats.join(qs, name_col, "left")
+    else:
+        stats = stats.select("*", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
+                             F.col("qs")[2].alias("q3"))
+    return stats.select(name_col, "n", "n_missing", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def pivot_table(df: DataFrame, index: Sequence[str], column: str, values: Sequence,

@@ -16,6 +16,7 @@ from dashprep.operators.combine import lookup_join
 from dashprep.operators.panels import kpi_summary
 from dashprep.plans.common import (bike_type_norm, closed, current_trips, duration_s, fare_eur,
                                    station_labels, with_station_district)
+from dashprep.plans.stations import with_exact_median
 from dashprep.plans.weather import latest_weather
 from dashprep.session import checkpoint_root, fresh_folder
 from dashprep.sources.files import read_table, write_table
@@ -56,7 +57,8 @@ def panels(spark: SparkSession, t: TableSet, sel: Selection) -> dict[str, DataFr
     summary = chosen.groupBy("district", "bike_type").agg(
         F.count(F.lit(1)).alias("n_trips"), F.count_distinct("rider_id").alias("n_riders"),
         F.sum("fare_eur").cast("decimal(18,2)").alias("revenue_eur"),
-        F.avg("duration_s").alias("mean_duration_s"), F.median("duration_s").alias("median_duration_s"))
+        F.avg("duration_s").alias("mean_duration_s"))
+    summary = with_exact_median(summary, chosen, "duration_s", ["district", "bike_type"], "median_duration_s")
     minutes = chosen.where(F.col("duration_s").isNotNull()).select((F.col("duration_s") / 60.0).alias("m"))
     kpis = kpi_summary(before, "started_at", (sel.start, sel.end), (sel.start - span, sel.start),
                        {"trips": ("count", F.lit(1)), "active_riders": ("count_distinct", F.col("rider_id")),

@@ -15,6 +15,7 @@ from dashprep.operators.combine import lookup_join
 from dashprep.operators.clean import filter_rows
 from dashprep.operators.ordered import period_change, resample
 from dashprep.operators.panels import filter_options
+from dashprep.operators.quantiles import exact_quantiles
 from dashprep.operators.summarize import subtotals
 from dashprep.operators.ordered import top_n
 from dashprep.plans.common import (SQL_BIKE_TYPE, SQL_CLEAN_DISTRICT, SQL_CLEAN_NAME, SQL_CLOSED,
@@ -82,9 +83,12 @@ def district_station_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("level", "district", "start_station_id", "n_trips", "revenue_eur")
 
 
-def _duration_stats(cur: DataFrame, by: list[str]) -> list:
-    d = F.when(closed(), duration_s())
-    return [F.avg(d), F.median(d), d]
+def with_exact_median(summary: DataFrame, rows: DataFrame, value: str, by: list[str],
+                      name: str) -> DataFrame:
+    """Join the exact median of ``value`` per group onto a grouped summary
+    (null when the group has no value)."""
+    med = exact_quantiles(rows, value, by, [0.5], [name]).drop("n")
+    return lookup_join(summary, med, by, how="left")
 
 
 def district_summary_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,25 +98,31 @@ def district_summary_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     sel = filter_rows(cur, isin={"bike_type": ["classic", "electric"]})
     sel = sel.where((F.col("started_at") >= F.lit(datetime(2026, 1, 1)))
                     & (F.col("started_at") < F.lit(datetime(2026, 7, 1))))
-    d = F.when(closed(), duration_s())
-    return sel.groupBy("district", "bike_type").agg(
+    sel = sel.withColumn("__d", F.when(closed(), duration_s()))
+    summary = sel.groupBy("district", "bike_type").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.count_distinct("rider_id").alias("n_riders"),
         F.sum(fare_eur()).cast("decimal(18,2)").alias("revenue_eur"),
-        F.avg(d).alias("mean_duration_s"),
-        F.median(d).alias("median_duration_s"))
+        F.avg("__d").alias("mean_duration_s"))
+    out = with_exact_median(summary, sel, "__d", ["district", "bike_type"], "median_duration_s")
+    return out.select("district", "bike_type", "n_trips", "n_riders", "revenue_eur", "mean_duration_s",
+                      "median_duration_s")
 
 
 def trip_stats_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """Duration and distance statistics of closed trips per district and bike type."""
-    cur = _current_with_district(spark, base_dir).where(closed())
-    d = duration_s()
+    cur = (_current_with_district(spark, base_dir).where(closed())
+           .withColumns({"bike_type": bike_type_norm(), "__d": duration_s()}))
+    d = F.col("__d")
     km = F.when(valid_distance(), F.col("distance_m") / 1000.0)
-    return cur.groupBy("district", bike_type_norm().alias("bike_type")).agg(
+    summary = cur.groupBy("district", "bike_type").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.count_distinct("rider_id").alias("n_riders"),
-        F.avg(d).alias("mean_s"), F.median(d).alias("median_s"), F.min(d).alias("min_s"),
+        F.avg(d).alias("mean_s"), F.min(d).alias("min_s"),
         F.max(d).alias("max_s"), F.stddev_samp(d).alias("stddev_s"), F.sum(km).alias("total_km"))
+    out = with_exact_median(summary, cur, "__d", ["district", "bike_type"], "median_s")
+    return out.select("district", "bike_type", "n_trips", "n_riders", "mean_s", "median_s", "min_s",
+                      "max_s", "stddev_s", "total_km")
 
 
 def monthly_trip_change(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -283,3 +283,21 @@ def test_approx_distinct_exact_for_small_groups(spark):
     df = spark.createDataFrame(rows, "g int, r bigint")
     got = {r.g: r.e for r in df.groupBy("g").agg(approx_distinct("r").alias("e")).collect()}
     assert got == {g: g * 37 + 1 for g in range(5)}
+
+
+def test_distributed_quantiles_match_percentile(spark):
+    from dashprep.operators.quantiles import distributed_quantiles, exact_quantiles
+    rng = random.Random(2)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b", None]),
+             rng.choice([rng.random() * 100, 5.0, None, float(rng.randrange(10))])) for _ in range(5000)]
+    rows += [("single", 3.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs, names = [0.0, 0.25, 0.5, 0.75, 1.0], ["p0", "q1", "med", "q3", "p100"]
+
+    def as_dict(out):
+        return {r.g: tuple(round(x, 9) for x in r[1:]) for r in out.collect()}
+
+    small = as_dict(exact_quantiles(df, "v", ["g"], probs, names))
+    spread = as_dict(distributed_quantiles(df, "v", ["g"], probs, names, partitions=7))
+    assert small == spread
+    assert "empty" not in small and small["single"] == (1, 3.0, 3.0, 3.0, 3.0, 3.0)
