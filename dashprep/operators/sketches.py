@@ -70,7 +70,9 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, min_share: float,
         recs.append([None] * len(names) + [0, rows])
         yield pd.DataFrame(recs, columns=names + ["__count", "__rows"])
 
-    parts = df.select(*names).mapInPandas(summarize, out_schema)
+    # The summaries are tiny (k counters per task); caching them keeps the
+    # one pass over the input from being repeated for the row total.
+    parts = df.select(*names).mapInPandas(summarize, out_schema).cache()
     total = parts.select(F.sum("__rows")).scalar()
     merged = (parts.where(F.col("__rows") == 0).groupBy(*names)
                    .agg(F.sum("__count").alias(est_col)))

@@ -11,15 +11,21 @@ from decimal import Decimal
 import duckdb
 
 
+def _round(x: float, digits: int) -> float:
+    """Round to ``digits`` decimals and to 12 significant digits, so sums
+    taken in a different order still compare equal."""
+    return float(f"{round(x, digits):.12g}")
+
+
 def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return round(v, digits)
+        return _round(v, digits)
     if isinstance(v, Decimal):
-        return round(float(v), digits)
+        return _round(float(v), digits)
     if isinstance(v, dict):
         return tuple(_norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):

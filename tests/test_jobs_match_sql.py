@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from dashprep.plans import (activity, docks, exports, feedback, orders, riders, stations, trips,
-                            weather)
+from dashprep.plans import (activity, docks, exports, feedback, orders, retail, riders, stations,
+                            trips, weather)
 from tests.oracle import assert_same
 
 JOBS = {
@@ -40,6 +40,14 @@ for _module, _names in [
     (riders, ["rider_age_bands", "plan_mix_monthly", "rider_profile_upsert", "rider_plan_history",
               "rider_retention_cohorts"]),
     (exports, ["trip_export_clean"]),
+    (retail, ["scan_orders", "events_round_trip", "lineitem_prices", "selected_parts",
+              "latest_event_per_user_type", "event_date_parts", "customer_balance_bands", "event_props",
+              "documents_with_labels", "accounts", "lineitem_flag_summary", "event_type_counts",
+              "describe_lineitem", "priority_by_status", "melt_tax_discount", "order_subtotals",
+              "lineitem_correlations", "hourly_events", "rolling_user_value",
+              "monthly_status_revenue_change", "largest_orders_per_customer", "order_price_histogram",
+              "event_value_box", "quantity_price_grid", "brand_revenue_shares", "event_sample",
+              "price_quantity_trend", "part_filter_options", "order_kpis", "order_page"]),
 ]:
     for _name in _names:
         JOBS[_name] = (getattr(_module, _name), getattr(_module, _name.upper() + "_SQL"))
