@@ -134,6 +134,9 @@ def category_shares(df: DataFrame, col: str, metric: Column, n: int,
     per = df.groupBy(col).agg(metric.alias(value_col))
     if value_type:
         per = per.withColumn(value_col, F.col(value_col).cast(value_type))
+    # One row per category, read by the main query and three scalar
+    # subqueries: cached so the input is aggregated once.
+    per = per.cache()
     order = [F.col(value_col).desc(), F.col(col).asc_nulls_last() if order_nulls_last else F.col(col).asc()]
     total = per.select(F.sum(value_col)).scalar()
     n_cat = per.select(F.count(F.lit(1))).scalar()

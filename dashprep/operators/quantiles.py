@@ -30,19 +30,22 @@ BUFFER_MAX_ROWS = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str], buffer_max_rows: int = BUFFER_MAX_ROWS) -> DataFrame:
+                    names: Sequence[str], buffer_max_rows: int = BUFFER_MAX_ROWS,
+                    largest: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group (null values skipped), each
     the order statistic at position ``p (n - 1)`` counted from 0,
     interpolating linearly between neighbours.  One row per group that has
     a value: ``by`` columns, ``n`` and one column per name.
 
-    The largest group is measured first.  When it fits ``buffer_max_rows``
+    The largest group is measured first (unless the caller passes its
+    size as ``largest``).  When it fits ``buffer_max_rows``
     Spark's exact ``percentile`` aggregate is used (one pass); otherwise the
     range-partitioned selection below, whose memory per task does not grow
     with the largest group.
     """
     vals = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).collect()[0][0]
+    if largest is None:
+        largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).collect()[0][0]
     if largest is None or largest <= buffer_max_rows:
         qs = F.percentile("__v", F.array(*[F.lit(float(p)) for p in probs]))
         out = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), qs.alias("__q"))

@@ -84,10 +84,14 @@ def describe_columns(df: DataFrame, cols: Sequence[str], exact: bool = False,
     long = wide.select(F.explode(F.array(*[F.col(f"__d{i}") for i in range(len(cols))])).alias("d"))
     stats = long.select("d.*")
     if exact:
+        # One row per column; its counts give the largest quantile group.
+        stats = stats.cache()
+        largest = stats.agg(F.max("n")).collect()[0][0]
         values = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias(name_col), F.when(is_finite(c), F.col(c).cast("double")).alias("x"))
             for c in cols])).alias("e")).select("e.*")
-        qs = exact_quantiles(values, "x", [name_col], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+        qs = exact_quantiles(values, "x", [name_col], [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+                             largest=largest).drop("n")
         stats = stats.join(qs, name_col, "left")
     else:
         stats = stats.select("*", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
@@ -141,23 +145,21 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], a_col: str = "col_a",
     """Pearson r for each unordered pair of columns (names in sorted order).
 
     Each pair uses only rows where both values are present and finite.  r is
-    null below two pairs or when either variance is zero.  One aggregate pass
-    computes every pair.
+    null below two pairs or when either variance is zero.  Every row is
+    expanded into one (pair, x, y) entry per pair and aggregated by pair,
+    with partial aggregation, so the plan stays small for any column count.
     """
     names = sorted(cols)
-    exprs = []
+    pairs = []
     for i, a in enumerate(names):
         for b in names[i + 1:]:
             both = is_finite(a) & is_finite(b)
-            x = F.when(both, F.col(a).cast("double"))
-            y = F.when(both, F.col(b).cast("double"))
-            n = F.count(x)
-            cov = F.covar_samp(x, y)
-            var_x = F.var_samp(x)
-            var_y = F.var_samp(y)
-            r = F.when((n >= 2) & (var_x > 0) & (var_y > 0),
-                       F.try_divide(cov, F.sqrt(var_x * var_y)))
-            exprs.append(F.struct(F.lit(a).alias(a_col), F.lit(b).alias(b_col),
-                                  n.alias("n_pairs"), r.alias("r")))
-    wide = df.agg(F.array(*exprs).alias("pairs"))
-    return wide.select(F.explode("pairs").alias("p")).select("p.*")
+            pairs.append(F.struct(F.lit(a).alias(a_col), F.lit(b).alias(b_col),
+                                  F.when(both, F.col(a).cast("double")).alias("x"),
+                                  F.when(both, F.col(b).cast("double")).alias("y")))
+    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    n = F.count("x")
+    var_x, var_y = F.var_samp("x"), F.var_samp("y")
+    r = F.when((n >= 2) & (var_x > 0) & (var_y > 0),
+               F.try_divide(F.covar_samp("x", "y"), F.sqrt(var_x * var_y)))
+    return long.groupBy(a_col, b_col).agg(n.alias("n_pairs"), r.alias("r"))

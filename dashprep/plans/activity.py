@@ -13,6 +13,7 @@ from pyspark.sql.types import (IntegerType, LongType, StructField, StructType,
 
 from dashprep.functions.timecols import hour_start
 from dashprep.operators.ordered import rolling_stats, resample, running_agg, running_sum, top_n
+from dashprep.session import checkpoint_root
 from dashprep.plans.common import (SQL_CLOSED, SQL_CURRENT_TRIPS, SQL_DURATION, SQL_FARE, closed,
                                    current_trips, duration_s, fare_eur)
 from dashprep.sources.tables import TableSet
@@ -99,6 +100,7 @@ def trip_sessions(trips: DataFrame) -> DataFrame:
     rule in Python.  Outing numbers are offset by a chunked running count
     over the bursts, so no step holds a whole rider's history in one task.
     """
+    checkpoint_root(trips.sparkSession)
     t = trips.select("rider_id", "trip_id", "started_at", "ended_at")
     order = [F.col("started_at"), F.col("trip_id")]
     day = F.to_date("started_at")
@@ -109,8 +111,10 @@ def trip_sessions(trips: DataFrame) -> DataFrame:
     flagged = prior.withColumn("opens", opens.cast("long"))
     clustered = running_sum(flagged, ["rider_id"], order, {"cluster": F.col("opens")}, day)
     odd_trip = F.col("ended_at").isNull() | (F.col("ended_at") < F.col("started_at"))
+    # Both branches below and the outing numbering read the bursts; a
+    # reliable checkpoint computes them once and cuts the lineage.
     clustered = clustered.withColumn(
-        "odd", F.max(odd_trip.cast("int")).over(Window.partitionBy("rider_id", "cluster")))
+        "odd", F.max(odd_trip.cast("int")).over(Window.partitionBy("rider_id", "cluster"))).checkpoint()
     regular = (clustered.where(F.col("odd") == 0).groupBy("rider_id", "cluster")
                .agg(F.lit(1).alias("local_no"), F.min("started_at").alias("session_start"),
                     F.max("ended_at").alias("session_end"), F.count(F.lit(1)).alias("n_trips")))

@@ -3,15 +3,16 @@ the trip exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dashprep.functions.timecols import month_start
 from dashprep.operators.charts import (box_stats, density_grid, fixed_histogram, histogram,
                                        scatter_sample, trendline)
 from dashprep.operators.clean import (date_parts, derive_columns, filter_rows, flatten_column,
                                       handle_missing, is_finite)
-from dashprep.operators.combine import concat_tables
+from dashprep.operators.combine import concat_tables, lookup_join
 from dashprep.operators.panels import kpi_summary, sort_page
 from dashprep.operators.summarize import (describe_columns, pivot_table, subtotals,
                                           value_counts)
@@ -55,7 +56,7 @@ def parse_fare_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def derived_trip_columns(trips: DataFrame) -> DataFrame:
     dur = duration_s()
     speed = F.when(valid_distance() & (dur > 0), F.col("distance_m") / dur * F.lit(3.6))
-    return derive_columns(trips, {"duration_s": dur}, keep=None).select(
+    return derive_columns(trips, {"duration_s": dur}).select(
         "trip_id", "received_at", "duration_s", (F.col("duration_s") / 60.0).alias("duration_min"),
         speed.alias("speed_kmh"))
 
@@ -75,7 +76,6 @@ def filter_trip_records(trips: DataFrame, bike_types, start, end, fare_fragment:
 
 def filter_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Electric and cargo trips started in March 2026 whose fare text has '€'."""
-    from datetime import datetime
     return filter_trip_records(_trips(spark, base_dir), ["electric", "cargo"],
                                datetime(2026, 3, 1), datetime(2026, 3, 31, 23, 59, 59, 999999),
                                "€")
@@ -126,7 +126,6 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per check, trip rows and failing rows (one aggregate pass for the
     row checks, one grouped pass for repeats and superseded records)."""
-    from dashprep.operators.combine import lookup_join
     known = stations.select(F.col("station_id").alias("start_station_id"),
                             F.lit(True).alias("__known"))
     rows = lookup_join(trips, known, ["start_station_id"], how="left", null_safe=False)
@@ -144,7 +143,6 @@ def quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
                  F.count(F.when(test, F.lit(1))).alias("n_bad"))
         for name, test in checks.items()]).alias("c")).select(F.explode("c").alias("c")).select("c.*")
     per_version = trips.groupBy("trip_id", "received_at").agg(F.count(F.lit(1)).alias("__n"))
-    from pyspark.sql import Window
     latest = F.max("received_at").over(Window.partitionBy("trip_id"))
     grouped = (per_version.withColumn("__superseded", F.col("received_at") < latest)
                .agg(F.sum("__n").alias("n_rows"),
@@ -277,7 +275,6 @@ def duration_chart_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """December 2026 against November 2026: trips, riders, revenue, duration."""
-    from datetime import datetime
     cur = _current(spark, base_dir)
     return kpi_summary(
         cur, "started_at", (datetime(2026, 12, 1), datetime(2027, 1, 1)),
@@ -305,10 +302,6 @@ def dashboard_entry_page(spark: SparkSession, base_dir: str) -> DataFrame:
                        "ended_at", "start_station_id", "bike_type", "fare_text")
 
 
-def month_of(c: str):
-    return month_start(c)
-
-
 # ------------------------------------------------- reference SQL (DuckDB)
 
 
