@@ -153,3 +153,36 @@ def running_sum(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
                 values: Mapping[str, Column], chunk: Column) -> DataFrame:
     """Inclusive running sums per group; see ``running_agg``."""
     return running_agg(df, by, order_by, values, chunk, "sum", inclusive=True)
+
+
+def neighbor_values(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], chunk: Column,
+                    cols: Sequence[str], direction: str = "prev", prefix: str = "prev_") -> DataFrame:
+    """The previous (``lag``) or next (``lead``) row's ``cols`` per group,
+    in ascending ``order_cols`` order.
+
+    ``chunk`` must not decrease along the order.  Neighbours are found in
+    (group, chunk) windows; the first (or last) row of a chunk takes its
+    neighbour from the nearest chunk, found in a window over one row per
+    chunk.  A frequent group is therefore spread over its chunks.
+    """
+    fn = F.lag if direction == "prev" else F.lead
+    d = df.withColumn("__chunk", chunk)
+    w = Window.partitionBy(*by, "__chunk").orderBy(*order_cols)
+    d = d.withColumns({prefix + c: fn(c).over(w) for c in cols})
+    d = d.withColumn("__edge", fn(F.lit(1)).over(w).isNull())
+    rec = F.struct(*[F.col(c) for c in cols])
+    key = F.struct(*[F.col(c) for c in order_cols])
+    pick = F.max_by(rec, key) if direction == "prev" else F.min_by(rec, key)
+    per_chunk = d.groupBy(*by, "__chunk").agg(pick.alias("__rec"))
+    wc = Window.partitionBy(*by).orderBy("__chunk")
+    per_chunk = per_chunk.select(*by, "__chunk", fn("__rec").over(wc).alias("__near"))
+    keys = [*by, "__chunk"]
+    right = per_chunk.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = None
+    for k in keys:
+        test = d[k].eqNullSafe(right[f"__r_{k}"])
+        cond = test if cond is None else cond & test
+    joined = d.join(right, cond, "left")
+    out = joined.withColumns({prefix + c: F.when(F.col("__edge"), F.col(f"__near.{c}"))
+                              .otherwise(F.col(prefix + c)) for c in cols})
+    return out.drop(*[c for c in out.columns if c.startswith("__")])

@@ -3,6 +3,8 @@ and retention cohorts."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from dashprep.functions.text import norm_category
 from dashprep.functions.timecols import month_start
 from dashprep.operators.clean import bin_values, deduplicate
 from dashprep.operators.combine import lookup_join
+from dashprep.operators.ordered import neighbor_values
 from dashprep.plans.common import SQL_CURRENT_TRIPS, current_trips
 from dashprep.session import fresh_folder
 from dashprep.sources.files import read_table, write_table
@@ -83,26 +86,30 @@ def plan_history(riders: DataFrame, updates: DataFrame) -> DataFrame:
     The state after any insert or update equals that change's values, so a
     change opens a version exactly when the previous event was a delete (or
     there was none) or carried different values; no sequential pass is
-    needed, only a lag and a lead per rider.
+    needed, only the previous event and the next boundary per rider.  Both
+    are found per (rider, day), so a rider with most of the feed is still
+    spread over many tasks.
     """
-    base = riders.select("rider_id", F.col("signup_at").alias("ts"), F.lit(0).alias("__src"),
+    base = riders.select("rider_id", F.col("signup_at").alias("ts"), F.lit(0).alias("src"),
                          F.lit(None).cast("long").alias("update_id"), F.lit("insert").alias("op"),
                          "plan", "home_district")
     ch = _ordered_changes(updates).select("rider_id", F.col("changed_at").alias("ts"),
-                                          F.lit(1).alias("__src"), "update_id", "op", "plan",
+                                          F.lit(1).alias("src"), "update_id", "op", "plan",
                                           "home_district")
     ev = base.unionByName(ch)
-    w = Window.partitionBy("rider_id").orderBy("__src", "ts", "update_id")
-    prev_op, prev_plan, prev_dist = (F.lag(c).over(w) for c in ("op", "plan", "home_district"))
+    order = ["src", "ts", "update_id"]
+    # The rider-table row comes before every change, so it gets the earliest chunk.
+    chunk = F.when(F.col("src") == 0, F.lit(date(1900, 1, 1))).otherwise(F.to_date("ts"))
+    ev = neighbor_values(ev, ["rider_id"], order, chunk, ["op", "plan", "home_district"], "prev", "prev_")
     is_upsert = F.col("op").isin("insert", "update")
     starts = is_upsert & (
-        prev_op.isNull() | (prev_op == "delete")
-        | ~(F.col("plan").eqNullSafe(prev_plan) & F.col("home_district").eqNullSafe(prev_dist)))
-    marked = ev.withColumn("__start", starts)
-    bounds = marked.where(F.col("__start") | (F.col("op") == "delete"))
-    wb = Window.partitionBy("rider_id").orderBy("__src", "ts", "update_id")
-    versions = (bounds.withColumn("valid_to", F.lead("ts").over(wb))
-                      .where(F.col("__start"))
+        F.col("prev_op").isNull() | (F.col("prev_op") == "delete")
+        | ~(F.col("plan").eqNullSafe(F.col("prev_plan"))
+            & F.col("home_district").eqNullSafe(F.col("prev_home_district"))))
+    bounds = ev.withColumn("is_start", starts).where(F.col("is_start") | (F.col("op") == "delete"))
+    bounds = neighbor_values(bounds, ["rider_id"], order, chunk, ["ts"], "next", "next_")
+    versions = (bounds.where(F.col("is_start"))
+                      .withColumnRenamed("next_ts", "valid_to")
                       .where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("ts"))))
     return versions.select("rider_id", F.col("ts").alias("valid_from"), "valid_to", "plan",
                            "home_district", F.col("valid_to").isNull().alias("is_current"))

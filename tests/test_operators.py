@@ -301,3 +301,22 @@ def test_distributed_quantiles_match_percentile(spark):
     spread = as_dict(distributed_quantiles(df, "v", ["g"], probs, names, partitions=7))
     assert small == spread
     assert "empty" not in small and small["single"] == (1, 3.0, 3.0, 3.0, 3.0, 3.0)
+
+
+def test_neighbor_values_match_lag_and_lead(spark):
+    from pyspark.sql import Window
+
+    from dashprep.operators.ordered import neighbor_values
+    rng = random.Random(9)
+    base = datetime(2025, 5, 1)
+    rows = [("hot" if i % 4 else f"k{i % 3}", i, base + timedelta(hours=rng.randrange(24 * 9)), rng.randrange(5))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, id int, ts timestamp_ntz, v int")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = {r.id: (r.p, r.n) for r in df.select("id", F.lag("v").over(w).alias("p"),
+                                                  F.lead("ts").over(w).alias("n")).collect()}
+    prev = neighbor_values(df, ["k"], ["ts", "id"], F.to_date("ts"), ["v"], "prev", "prev_")
+    nxt = neighbor_values(df, ["k"], ["ts", "id"], F.to_date("ts"), ["ts"], "next", "next_")
+    got_p = {r.id: r.prev_v for r in prev.collect()}
+    got_n = {r.id: r.next_ts for r in nxt.collect()}
+    assert {i: (got_p[i], got_n[i]) for i in got_p} == want
