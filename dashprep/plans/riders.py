@@ -132,7 +132,8 @@ def retention_cohorts(trips: DataFrame) -> DataFrame:
     act = (trips.where(F.col("rider_id").isNotNull())
            .select("rider_id", month_start("started_at").alias("month")).distinct())
     first = act.groupBy("rider_id").agg(F.min("month").alias("cohort_month"))
-    last_month = act.select(F.max("month")).scalar()
+    # Offsets run up to the last month with any trip, riders or not.
+    last_month = trips.select(F.max(month_start("started_at"))).scalar()
     rm = act.join(first, "rider_id").withColumn(
         "month_offset", F.months_between("month", "cohort_month").cast("int"))
     active = rm.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_riders"))
@@ -210,7 +211,7 @@ WITH {SQL_CURRENT_TRIPS},
              WHERE rider_id IS NOT NULL),
      first AS (SELECT rider_id, min(month) AS cohort_month FROM act GROUP BY 1),
      sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1),
-     lastm AS (SELECT max(month) AS m FROM act),
+     lastm AS (SELECT CAST(date_trunc('month', max(started_at)) AS DATE) AS m FROM cur),
      grid AS (SELECT cohort_month, cohort_size, CAST(o.range AS INT) AS month_offset
               FROM sizes, lastm, range(0, datediff('month', cohort_month, lastm.m) + 1) o),
      a AS (SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, act.month) AS INT) AS month_offset,
