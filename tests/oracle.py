@@ -1,5 +1,5 @@
 """Comparison of a Spark result with DuckDB reference SQL over the same
-Parquet tables, ignoring row order."""
+Parquet tables, ignoring row order and tolerating floating-point rounding."""
 
 from __future__ import annotations
 
@@ -10,33 +10,45 @@ from decimal import Decimal
 
 import duckdb
 
+REL_TOL = 1e-9
+ABS_TOL = 1e-9
 
-def _round(x: float, digits: int) -> float:
-    """Round to ``digits`` decimals and to 12 significant digits, so sums
-    taken in a different order still compare equal."""
-    return float(f"{round(x, digits):.12g}")
 
-
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return _round(v, digits)
+def _flat(v):
     if isinstance(v, Decimal):
-        return _round(float(v), digits)
+        return float(v)
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
+        return tuple(_flat(x) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_flat(x) for x in v)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_flat(x) for x in v)
     return v
 
 
-def rows_of(rows, digits: int = 6) -> list:
-    return sorted((_norm(tuple(r), digits) for r in rows), key=repr)
+def _key(row) -> str:
+    def k(v):
+        if isinstance(v, float):
+            if math.isnan(v):
+                return "NaN"
+            return f"{v:.6g}"
+        if isinstance(v, tuple):
+            return tuple(k(x) for x in v)
+        return v
+    return repr(tuple(k(v) for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duck_rows(sql: str, folder: str) -> list:
@@ -47,11 +59,19 @@ def duck_rows(sql: str, folder: str) -> list:
     return con.execute(sql).fetchall()
 
 
-def assert_same(spark_rows, sql: str, folder: str, digits: int = 6) -> None:
-    got = rows_of(spark_rows, digits)
-    want = rows_of(duck_rows(sql, folder), digits)
+def assert_same(spark_rows, sql: str, folder: str) -> None:
+    got = sorted((_flat(tuple(r)) for r in spark_rows), key=_key)
+    want = sorted((_flat(tuple(r)) for r in duck_rows(sql, folder)), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if got != want:
-        extra = [r for r in got if r not in want][:3]
-        missing = [r for r in want if r not in got][:3]
-        raise AssertionError(f"rows differ; only in Spark: {extra}; only in SQL: {missing}")
+    left = [g for g, w in zip(got, want) if not _close(g, w)]
+    right = [w for g, w in zip(got, want) if not _close(g, w)]
+    # Rows whose sort keys straddle a rounding boundary are matched pairwise.
+    unmatched = []
+    for g in left:
+        hit = next((i for i, w in enumerate(right) if _close(g, w)), None)
+        if hit is None:
+            unmatched.append(g)
+        else:
+            right.pop(hit)
+    if unmatched or right:
+        raise AssertionError(f"rows differ; only in Spark: {unmatched[:3]}; only in SQL: {right[:3]}")
