@@ -34,12 +34,12 @@ def zone_clusters(stations: DataFrame, trips: DataFrame, k: int = N_ZONES) -> Da
     pts = (st.join(dep, "station_id", "left")
              .withColumn("departures", F.coalesce("departures", F.lit(0)))
              .withColumn("log_dep", F.log1p(F.col("departures").cast("double"))))
-    pipeline = Pipeline(stages=[
+    zoning = Pipeline(stages=[
         VectorAssembler(inputCols=["lat", "lon", "log_dep"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="zone", maxIter=50),
     ])
-    model = pipeline.fit(pts)
+    model = zoning.fit(pts)
     zoned = model.transform(pts).drop("raw", "features")
     centers = zoned.groupBy("zone").agg(F.avg("lat").alias("zone_lat"), F.avg("lon").alias("zone_lon"),
                                         F.count(F.lit(1)).alias("zone_stations"))
