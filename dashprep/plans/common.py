@@ -47,6 +47,11 @@ def valid_distance(c: str = "distance_m") -> Column:
     return is_finite(c) & (F.col(c) >= 0)
 
 
+def usable_distance(c: str = "distance_m") -> Column:
+    """A distance that is present, not NaN and not negative (infinity kept)."""
+    return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) >= 0)
+
+
 def station_labels(stations: DataFrame) -> DataFrame:
     """station_id with its cleaned name and district."""
     return stations.select("station_id", clean_label("name").alias("name_clean"),
@@ -75,6 +80,7 @@ SQL_DURATION = "((epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0)"
 SQL_CLOSED = "(ended_at IS NOT NULL AND ended_at > started_at)"
 SQL_FINITE_DISTANCE = "(distance_m IS NOT NULL AND isfinite(distance_m))"
 SQL_VALID_DISTANCE = f"({SQL_FINITE_DISTANCE} AND distance_m >= 0)"
+SQL_USABLE_DISTANCE = "((isfinite(distance_m) OR isinf(distance_m)) AND distance_m >= 0)"
 SQL_CURRENT_TRIPS = ("cur AS (SELECT * FROM trips QUALIFY row_number() OVER "
                      "(PARTITION BY trip_id ORDER BY received_at DESC) = 1)")
 SQL_CLEAN_DISTRICT = ("nullif(lower(regexp_replace(regexp_replace(nfc_normalize(district), '\\s+', ' ', 'g'),"

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashprep.functions.timecols import month_start
-from dashprep.operators.clean import is_finite
 from dashprep.plans.common import (SQL_BIKE_TYPE, SQL_CURRENT_TRIPS, SQL_DURATION, SQL_FARE,
-                                   SQL_VALID_DISTANCE, bike_type_norm, current_trips, duration_s,
-                                   fare_eur)
+                                   SQL_USABLE_DISTANCE, bike_type_norm, current_trips, duration_s,
+                                   fare_eur, usable_distance)
 from dashprep.session import fresh_folder
 from dashprep.sources import schemas
 from dashprep.sources.files import read_table, write_table
@@ -39,7 +38,7 @@ def validate_latest(trips: DataFrame) -> DataFrame:
 
 
 def clean_columns(valid: DataFrame) -> DataFrame:
-    dist = F.when(is_finite("distance_m") & (F.col("distance_m") >= 0), F.col("distance_m"))
+    dist = F.when(usable_distance(), F.col("distance_m"))
     return valid.select(
         "trip_id", "rider_id", "bike_id", "start_station_id", "end_station_id", "started_at", "ended_at",
         duration_s().alias("duration_s"), dist.alias("distance_m"), fare_eur().alias("fare_eur"),
@@ -72,7 +71,7 @@ def trip_export_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 TRIP_EXPORT_CLEAN_SQL = f"""
 WITH {SQL_CURRENT_TRIPS}
 SELECT trip_id, rider_id, bike_id, start_station_id, end_station_id, started_at, ended_at,
-       {SQL_DURATION} AS duration_s, CASE WHEN {SQL_VALID_DISTANCE} THEN distance_m END AS distance_m,
+       {SQL_DURATION} AS duration_s, CASE WHEN {SQL_USABLE_DISTANCE} THEN distance_m END AS distance_m,
        {SQL_FARE} AS fare_eur, {SQL_BIKE_TYPE} AS bike_type,
        CAST(date_trunc('month', started_at) AS DATE) AS start_month
 FROM cur

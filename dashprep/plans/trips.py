@@ -17,13 +17,14 @@ from dashprep.operators.panels import kpi_summary, sort_page
 from dashprep.operators.summarize import (describe_columns, pivot_table, subtotals,
                                           value_counts)
 from dashprep.plans.common import (bike_type_norm, closed, current_trips, duration_s, fare_eur,
-                                   valid_distance)
+                                   usable_distance, valid_distance)
 from dashprep.plans.common import SQL_BIKE_TYPE as _BT
 from dashprep.plans.common import SQL_CLOSED as _CLOSED
 from dashprep.plans.common import SQL_CURRENT_TRIPS as _CUR
 from dashprep.plans.common import SQL_DURATION as _DUR
 from dashprep.plans.common import SQL_FARE as _FARE
 from dashprep.plans.common import SQL_FINITE_DISTANCE as _FIN
+from dashprep.plans.common import SQL_USABLE_DISTANCE as _USABLE
 from dashprep.plans.common import SQL_VALID_DISTANCE as _VALID
 from dashprep.sources.tables import TableSet
 
@@ -55,7 +56,7 @@ def parse_fare_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derived_trip_columns(trips: DataFrame) -> DataFrame:
     dur = duration_s()
-    speed = F.when(valid_distance() & (dur > 0), F.col("distance_m") / dur * F.lit(3.6))
+    speed = F.when(usable_distance() & (dur > 0), F.col("distance_m") / dur * F.lit(3.6))
     return derive_columns(trips, {"duration_s": dur}).select(
         "trip_id", "received_at", "duration_s", (F.col("duration_s") / 60.0).alias("duration_min"),
         speed.alias("speed_kmh"))
@@ -313,7 +314,7 @@ PARSE_FARE_TEXT_SQL = f"SELECT trip_id, received_at, fare_text, {_FARE} AS fare_
 
 TRIP_DERIVED_COLUMNS_SQL = f"""
 SELECT trip_id, received_at, {_DUR} AS duration_s, {_DUR} / 60.0 AS duration_min,
-       CASE WHEN {_VALID} AND {_DUR} > 0 THEN distance_m / {_DUR} * 3.6 END AS speed_kmh
+       CASE WHEN {_USABLE} AND {_DUR} > 0 THEN distance_m / {_DUR} * 3.6 END AS speed_kmh
 FROM trips"""
 
 FILTER_TRIPS_SQL = f"""
