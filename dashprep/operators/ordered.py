@@ -106,6 +106,14 @@ def top_n(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], n: int,
     return df.withColumn(rank_col, fn.over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
+def _group_key(by: Sequence[str]) -> Column:
+    """One non-null text key per group (null key values included), so that
+    windows and joins on it share one hash partitioning."""
+    if not by:
+        return F.lit("")
+    return F.to_json(F.struct(*[F.col(c) for c in by]), {"ignoreNullFields": "false"})
+
+
 def running_agg(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
                 values: Mapping[str, Column], chunk: Column, fn: str = "sum",
                 inclusive: bool = True) -> DataFrame:
@@ -113,30 +121,30 @@ def running_agg(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
 
     ``chunk`` must not decrease along ``order_by`` within a group (for
     example the day of the ordering timestamp).  Rows are scanned within
-    (group, chunk) windows, chunk totals are combined in order per group,
-    and each row adds its chunk's offset, so a group holding a third of all
-    rows is still spread over as many tasks as it has chunks.  Nulls are
-    skipped; the result is null while every input so far is null.  With
+    (group, chunk) windows, which also give each chunk's total; chunk
+    totals are combined in order per group in a window over one row per
+    chunk, and each row adds its chunk's offset.  A group holding a third of
+    all rows is thus spread over as many tasks as it has chunks, and the
+    input is read once: the chunk totals, the offsets join and the row
+    windows all share the (group, chunk) partitioning.  Nulls are skipped;
+    the result is null while every input so far is null.  With
     ``inclusive=False`` the current row is left out.
     """
     agg = {"sum": F.sum, "max": F.max}[fn]
-    d = df.withColumn("__chunk", chunk)
+    d = df.withColumns({"__chunk": chunk, "__g": _group_key(by)})
     end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*by, "__chunk").orderBy(*order_by)
+    w_local = (Window.partitionBy("__g", "__chunk").orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, end))
-    local = d.withColumns({f"__loc_{o}": agg(v).over(w_local) for o, v in values.items()})
-    totals = d.groupBy(*by, "__chunk").agg(*[agg(v).alias(f"__tot_{o}") for o, v in values.items()])
-    w_prev = (Window.partitionBy(*by).orderBy("__chunk")
+    w_chunk = Window.partitionBy("__g", "__chunk")
+    local = d.withColumns({**{f"__loc_{o}": agg(v).over(w_local) for o, v in values.items()},
+                           **{f"__tot_{o}": agg(v).over(w_chunk) for o, v in values.items()}})
+    totals = local.groupBy("__g", "__chunk").agg(*[F.first(f"__tot_{o}").alias(f"__tot_{o}")
+                                                   for o in values])
+    w_prev = (Window.partitionBy("__g").orderBy("__chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*by, "__chunk",
+    offsets = totals.select("__g", "__chunk",
                             *[agg(f"__tot_{o}").over(w_prev).alias(f"__off_{o}") for o in values])
-    keys = [*by, "__chunk"]
-    right = offsets.withColumnsRenamed({k: f"__r_{k}" for k in keys})
-    cond = None
-    for k in keys:
-        test = local[k].eqNullSafe(right[f"__r_{k}"])
-        cond = test if cond is None else cond & test
-    joined = local.join(right, cond, "left")
+    joined = local.join(offsets, ["__g", "__chunk"], "left")
 
     def combine(o: str) -> Column:
         loc, off = F.col(f"__loc_{o}"), F.col(f"__off_{o}")
@@ -166,23 +174,17 @@ def neighbor_values(df: DataFrame, by: Sequence[str], order_cols: Sequence[str],
     chunk.  A frequent group is therefore spread over its chunks.
     """
     fn = F.lag if direction == "prev" else F.lead
-    d = df.withColumn("__chunk", chunk)
-    w = Window.partitionBy(*by, "__chunk").orderBy(*order_cols)
+    d = df.withColumns({"__chunk": chunk, "__g": _group_key(by)})
+    w = Window.partitionBy("__g", "__chunk").orderBy(*order_cols)
     d = d.withColumns({prefix + c: fn(c).over(w) for c in cols})
     d = d.withColumn("__edge", fn(F.lit(1)).over(w).isNull())
     rec = F.struct(*[F.col(c) for c in cols])
     key = F.struct(*[F.col(c) for c in order_cols])
     pick = F.max_by(rec, key) if direction == "prev" else F.min_by(rec, key)
-    per_chunk = d.groupBy(*by, "__chunk").agg(pick.alias("__rec"))
-    wc = Window.partitionBy(*by).orderBy("__chunk")
-    per_chunk = per_chunk.select(*by, "__chunk", fn("__rec").over(wc).alias("__near"))
-    keys = [*by, "__chunk"]
-    right = per_chunk.withColumnsRenamed({k: f"__r_{k}" for k in keys})
-    cond = None
-    for k in keys:
-        test = d[k].eqNullSafe(right[f"__r_{k}"])
-        cond = test if cond is None else cond & test
-    joined = d.join(right, cond, "left")
+    per_chunk = d.groupBy("__g", "__chunk").agg(pick.alias("__rec"))
+    wc = Window.partitionBy("__g").orderBy("__chunk")
+    per_chunk = per_chunk.select("__g", "__chunk", fn("__rec").over(wc).alias("__near"))
+    joined = d.join(per_chunk, ["__g", "__chunk"], "left")
     out = joined.withColumns({prefix + c: F.when(F.col("__edge"), F.col(f"__near.{c}"))
                               .otherwise(F.col(prefix + c)) for c in cols})
     return out.drop(*[c for c in out.columns if c.startswith("__")])
