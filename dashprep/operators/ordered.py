@@ -116,35 +116,37 @@ def _group_key(by: Sequence[str]) -> Column:
 
 def running_agg(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
                 values: Mapping[str, Column], chunk: Column, fn: str = "sum",
-                inclusive: bool = True) -> DataFrame:
+                inclusive: bool = True, keys_not_null: bool = False) -> DataFrame:
     """Running sums or maxima per group in ``order_by`` order.
 
     ``chunk`` must not decrease along ``order_by`` within a group (for
     example the day of the ordering timestamp).  Rows are scanned within
-    (group, chunk) windows, which also give each chunk's total; chunk
-    totals are combined in order per group in a window over one row per
-    chunk, and each row adds its chunk's offset.  A group holding a third of
-    all rows is thus spread over as many tasks as it has chunks, and the
-    input is read once: the chunk totals, the offsets join and the row
-    windows all share the (group, chunk) partitioning.  Nulls are skipped;
+    (group, chunk) windows; chunk totals (a partial aggregation) are
+    combined in order per group in a window over one row per chunk, and
+    each row adds its chunk's offset.  A group holding a third of all rows
+    is thus spread over as many tasks as it has chunks, and the offsets
+    join reuses the (group, chunk) partitioning of the row windows.  Nulls are skipped;
     the result is null while every input so far is null.  With
-    ``inclusive=False`` the current row is left out.
+    ``inclusive=False`` the current row is left out.  With
+    ``keys_not_null`` the group columns are used as they are; otherwise a
+    text key stands for them so that a null key is a group of its own.
     """
     agg = {"sum": F.sum, "max": F.max}[fn]
-    d = df.withColumns({"__chunk": chunk, "__g": _group_key(by)})
+    d = df.withColumn("__chunk", chunk)
+    if keys_not_null:
+        g = list(by)
+    else:
+        d, g = d.withColumn("__g", _group_key(by)), ["__g"]
     end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy("__g", "__chunk").orderBy(*order_by)
+    w_local = (Window.partitionBy(*g, "__chunk").orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, end))
-    w_chunk = Window.partitionBy("__g", "__chunk")
-    local = d.withColumns({**{f"__loc_{o}": agg(v).over(w_local) for o, v in values.items()},
-                           **{f"__tot_{o}": agg(v).over(w_chunk) for o, v in values.items()}})
-    totals = local.groupBy("__g", "__chunk").agg(*[F.first(f"__tot_{o}").alias(f"__tot_{o}")
-                                                   for o in values])
-    w_prev = (Window.partitionBy("__g").orderBy("__chunk")
+    local = d.withColumns({f"__loc_{o}": agg(v).over(w_local) for o, v in values.items()})
+    totals = d.groupBy(*g, "__chunk").agg(*[agg(v).alias(f"__tot_{o}") for o, v in values.items()])
+    w_prev = (Window.partitionBy(*g).orderBy("__chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("__g", "__chunk",
+    offsets = totals.select(*g, "__chunk",
                             *[agg(f"__tot_{o}").over(w_prev).alias(f"__off_{o}") for o in values])
-    joined = local.join(offsets, ["__g", "__chunk"], "left")
+    joined = local.join(offsets, [*g, "__chunk"], "left")
 
     def combine(o: str) -> Column:
         loc, off = F.col(f"__loc_{o}"), F.col(f"__off_{o}")
@@ -158,13 +160,15 @@ def running_agg(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
-                values: Mapping[str, Column], chunk: Column) -> DataFrame:
+                values: Mapping[str, Column], chunk: Column, keys_not_null: bool = False) -> DataFrame:
     """Inclusive running sums per group; see ``running_agg``."""
-    return running_agg(df, by, order_by, values, chunk, "sum", inclusive=True)
+    return running_agg(df, by, order_by, values, chunk, "sum", inclusive=True,
+                       keys_not_null=keys_not_null)
 
 
 def neighbor_values(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], chunk: Column,
-                    cols: Sequence[str], direction: str = "prev", prefix: str = "prev_") -> DataFrame:
+                    cols: Sequence[str], direction: str = "prev", prefix: str = "prev_",
+                    keys_not_null: bool = False) -> DataFrame:
     """The previous (``lag``) or next (``lead``) row's ``cols`` per group,
     in ascending ``order_cols`` order.
 
@@ -172,19 +176,24 @@ def neighbor_values(df: DataFrame, by: Sequence[str], order_cols: Sequence[str],
     (group, chunk) windows; the first (or last) row of a chunk takes its
     neighbour from the nearest chunk, found in a window over one row per
     chunk.  A frequent group is therefore spread over its chunks.
+    ``keys_not_null`` is as for ``running_agg``.
     """
     fn = F.lag if direction == "prev" else F.lead
-    d = df.withColumns({"__chunk": chunk, "__g": _group_key(by)})
-    w = Window.partitionBy("__g", "__chunk").orderBy(*order_cols)
+    d = df.withColumn("__chunk", chunk)
+    if keys_not_null:
+        g = list(by)
+    else:
+        d, g = d.withColumn("__g", _group_key(by)), ["__g"]
+    w = Window.partitionBy(*g, "__chunk").orderBy(*order_cols)
     d = d.withColumns({prefix + c: fn(c).over(w) for c in cols})
     d = d.withColumn("__edge", fn(F.lit(1)).over(w).isNull())
     rec = F.struct(*[F.col(c) for c in cols])
     key = F.struct(*[F.col(c) for c in order_cols])
     pick = F.max_by(rec, key) if direction == "prev" else F.min_by(rec, key)
-    per_chunk = d.groupBy("__g", "__chunk").agg(pick.alias("__rec"))
-    wc = Window.partitionBy("__g").orderBy("__chunk")
-    per_chunk = per_chunk.select("__g", "__chunk", fn("__rec").over(wc).alias("__near"))
-    joined = d.join(per_chunk, ["__g", "__chunk"], "left")
+    per_chunk = d.groupBy(*g, "__chunk").agg(pick.alias("__rec"))
+    wc = Window.partitionBy(*g).orderBy("__chunk")
+    per_chunk = per_chunk.select(*g, "__chunk", fn("__rec").over(wc).alias("__near"))
+    joined = d.join(per_chunk, [*g, "__chunk"], "left")
     out = joined.withColumns({prefix + c: F.when(F.col("__edge"), F.col(f"__near.{c}"))
                               .otherwise(F.col(prefix + c)) for c in cols})
     return out.drop(*[c for c in out.columns if c.startswith("__")])

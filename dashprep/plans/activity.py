@@ -33,7 +33,7 @@ def cumulative_trips(trips: DataFrame) -> DataFrame:
     out = running_sum(trips.select("rider_id", "trip_id", "started_at", fare_eur().alias("fare")),
                       ["rider_id"], [F.col("started_at"), F.col("trip_id")],
                       {"trip_seq": F.lit(1).cast("long"), "cum_fare_eur": F.col("fare")},
-                      F.to_date("started_at"))
+                      F.to_date("started_at"), keys_not_null=True)
     return out.select("rider_id", "trip_id", "started_at", F.col("trip_seq").cast("int"),
                       F.col("cum_fare_eur").cast("decimal(18,2)"))
 
@@ -105,11 +105,13 @@ def trip_sessions(trips: DataFrame) -> DataFrame:
     order = [F.col("started_at"), F.col("trip_id")]
     day = F.to_date("started_at")
     reach = F.greatest(F.col("started_at"), F.coalesce(F.col("ended_at"), F.col("started_at")))
-    prior = running_agg(t, ["rider_id"], order, {"prior_reach": reach}, day, "max", inclusive=False)
+    prior = running_agg(t, ["rider_id"], order, {"prior_reach": reach}, day, "max", inclusive=False,
+                        keys_not_null=True)
     opens = F.col("prior_reach").isNull() | (
         F.col("started_at") > F.col("prior_reach") + F.expr("INTERVAL 30 MINUTES"))
     flagged = prior.withColumn("opens", opens.cast("long"))
-    clustered = running_sum(flagged, ["rider_id"], order, {"cluster": F.col("opens")}, day)
+    clustered = running_sum(flagged, ["rider_id"], order, {"cluster": F.col("opens")}, day,
+                            keys_not_null=True)
     odd_trip = F.col("ended_at").isNull() | (F.col("ended_at") < F.col("started_at"))
     # Both branches below and the outing numbering read the bursts; a
     # reliable checkpoint computes them once and cuts the lineage.
@@ -128,7 +130,7 @@ def trip_sessions(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_sessions"), F.min("session_start").alias("cluster_start"))
     offsets = running_agg(per_cluster, ["rider_id"], [F.col("cluster")],
                           {"before": F.col("n_sessions")}, F.to_date("cluster_start"), "sum",
-                          inclusive=False)
+                          inclusive=False, keys_not_null=True)
     out = local.join(offsets.select("rider_id", "cluster", "before"), ["rider_id", "cluster"])
     return out.select("rider_id",
                       (F.coalesce(F.col("before"), F.lit(0)) + F.col("local_no")).cast("int").alias("session_no"),

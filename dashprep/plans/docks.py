@@ -63,11 +63,12 @@ def empty_episodes(readings: DataFrame) -> DataFrame:
     spread over its days).  A run ends at the next non-empty reading, found
     by its own running count.
     """
+    # Every snapshot names its station, so station_id serves as a plain key.
     r = distinct_readings(readings).where(F.col("bikes_available").isNotNull())
     order = [F.col("read_at"), F.col("reading_id")]
     counted = running_sum(r, ["station_id"], order,
                           {"nz_count": (F.col("bikes_available") != 0).cast("long")},
-                          F.to_date("read_at"))
+                          F.to_date("read_at"), keys_not_null=True)
     runs = (counted.where(F.col("bikes_available") == 0)
             .groupBy("station_id", "nz_count")
             .agg(F.min("read_at").alias("empty_from"), F.count(F.lit(1)).alias("n_readings")))

@@ -96,18 +96,21 @@ def plan_history(riders: DataFrame, updates: DataFrame) -> DataFrame:
     ch = _ordered_changes(updates).select("rider_id", F.col("changed_at").alias("ts"),
                                           F.lit(1).alias("src"), "update_id", "op", "plan",
                                           "home_district")
+    # Rider rows and changes always carry rider_id, so it serves as a plain key.
     ev = base.unionByName(ch)
     order = ["src", "ts", "update_id"]
     # The rider-table row comes before every change, so it gets the earliest chunk.
     chunk = F.when(F.col("src") == 0, F.lit(date(1900, 1, 1))).otherwise(F.to_date("ts"))
-    ev = neighbor_values(ev, ["rider_id"], order, chunk, ["op", "plan", "home_district"], "prev", "prev_")
+    ev = neighbor_values(ev, ["rider_id"], order, chunk, ["op", "plan", "home_district"], "prev", "prev_",
+                         keys_not_null=True)
     is_upsert = F.col("op").isin("insert", "update")
     starts = is_upsert & (
         F.col("prev_op").isNull() | (F.col("prev_op") == "delete")
         | ~(F.col("plan").eqNullSafe(F.col("prev_plan"))
             & F.col("home_district").eqNullSafe(F.col("prev_home_district"))))
     bounds = ev.withColumn("is_start", starts).where(F.col("is_start") | (F.col("op") == "delete"))
-    bounds = neighbor_values(bounds, ["rider_id"], order, chunk, ["ts"], "next", "next_")
+    bounds = neighbor_values(bounds, ["rider_id"], order, chunk, ["ts"], "next", "next_",
+                             keys_not_null=True)
     versions = (bounds.where(F.col("is_start"))
                       .withColumnRenamed("next_ts", "valid_to")
                       .where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("ts"))))
