@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value) -> Column:
+    """A limit to compare a column with; a date-time means the wall clock in every session time zone."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz") if isinstance(value, datetime) else F.lit(value)
+
+
 def duration_seconds(end, start) -> Column:
     """``end - start`` in seconds, microseconds as the fraction; null if either is null."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dashprep.operators.clean import is_finite
 from dashprep.operators.combine import lookup_join
 from dashprep.operators.quantiles import exact_quantiles
+from dashprep.session import materialize
 
 
 def _bin_grid(spark: SparkSession, bins: int) -> DataFrame:
@@ -108,7 +109,8 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], exact: bool = False,
         quart = (df.groupBy(*by).agg(F.count(v).alias("n"), qs.alias("__qs"))
                    .select(*by, "n", F.col("__qs")[0].alias("q1"), F.col("__qs")[1].alias("median"),
                            F.col("__qs")[2].alias("q3")))
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
+    # Written once, so that the whiskers belong to the quartiles returned.
+    quart = materialize(quart.withColumn("iqr", F.col("q3") - F.col("q1")))
     fences = quart.select(*by, (F.col("q1") - 1.5 * F.col("iqr")).alias("__lo"),
                           (F.col("q3") + 1.5 * F.col("iqr")).alias("__hi"))
     rows = lookup_join(df.select(*by, v.alias("__v")), fences, list(by), how="inner")
@@ -135,8 +137,8 @@ def category_shares(df: DataFrame, col: str, metric: Column, n: int,
     if value_type:
         per = per.withColumn(value_col, F.col(value_col).cast(value_type))
     # One row per category, read by the main query and three scalar
-    # subqueries: cached so the input is aggregated once.
-    per = per.cache()
+    # subqueries: written once so the input is aggregated once.
+    per = materialize(per)
     order = [F.col(value_col).desc(), F.col(col).asc_nulls_last() if order_nulls_last else F.col(col).asc()]
     total = per.select(F.sum(value_col)).scalar()
     n_cat = per.select(F.count(F.lit(1))).scalar()

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 from dashprep.functions.text import clean_label
+from dashprep.functions.timecols import wall_clock
 from dashprep.operators.combine import lookup_join
 
 
@@ -46,7 +47,7 @@ def filter_rows(df: DataFrame, isin: Mapping[str, Iterable] | None = None,
         values = list(values)
         tests.append(_col(name).isin(values) if values else F.lit(False))
     for name, (lo, hi) in (between or {}).items():
-        tests.append((_col(name) >= F.lit(lo)) & (_col(name) <= F.lit(hi)))
+        tests.append((_col(name) >= wall_clock(lo)) & (_col(name) <= wall_clock(hi)))
     for name, fragment in (contains or {}).items():
         tests.append(_col(name).contains(F.lit(fragment)))
     for test in tests:
@@ -157,14 +158,17 @@ def flatten_column(df: DataFrame, col: str, json_schema: StructType | str | None
                    prefix: str = "") -> DataFrame:
     """Nested values to columns or rows.
 
-    JSON text is parsed with ``json_schema`` (malformed text gives nulls, the
-    row stays).  ``fields`` maps output names to dotted paths inside the
+    JSON text is parsed with ``json_schema``; text that is not one valid JSON
+    value of that type gives nulls, the row stays.  ``fields`` maps output names to dotted paths inside the
     struct.  With ``explode`` an array or map column becomes one row per
     entry with its position; null or empty collections keep one row of nulls.
     """
     c = F.col(col)
     if json_schema is not None:
-        c = F.from_json(c, json_schema, {"mode": "PERMISSIVE"})
+        schema = DataType.fromDDL(json_schema) if isinstance(json_schema, str) else json_schema
+        # Inside an array, the parser also refuses text after the value.
+        values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+        c = F.when(F.size(values) == 1, values[0])
     if explode:
         return df.select("*", F.posexplode_outer(c).alias(f"{prefix}pos", f"{prefix}value"))
     parsed = df.withColumn("__parsed", c)

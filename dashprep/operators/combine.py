@@ -1,8 +1,8 @@
 """Joins and unions.
 
-Broadcasting is used only for a side whose row count has been checked
-against a bound; beyond the bound the join is left to the planner (a
-shuffle join, re-planned at run time by adaptive execution).
+The planner decides how a join runs: it broadcasts a side only below
+``spark.sql.autoBroadcastJoinThreshold`` bytes, and adaptive execution
+re-plans with measured sizes and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,34 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def rows_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows (reads at most ``n + 1``)."""
-    return df.limit(n + 1).count() <= n
-
-
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        test = left[k].eqNullSafe(right[k])
-        cond = test if cond is None else cond & test
-    return cond
-
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS, null_safe: bool = True) -> DataFrame:
+                null_safe: bool = True) -> DataFrame:
     """Join a lookup table (statistics, a dimension) onto a large table.
 
     Keys match null-safely by default, so a null group finds its own
-    statistics.  ``small`` is broadcast only after its size is checked; the
-    check runs ``small`` once, so it is cached first.
+    statistics.  The planner picks the join from measured sizes.
     """
-    small = small.cache()
-    if rows_at_most(small, max_rows):
-        small = F.broadcast(small)
     if not null_safe:
         return big.join(small, list(keys), how)
     renamed = small.withColumnsRenamed({k: f"__key_{k}" for k in keys})
@@ -53,17 +33,12 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
 
 
 def join_tables(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-                suffixes: tuple[str, str] = ("_left", "_right"),
-                broadcast_max_rows: int | None = None) -> DataFrame:
+                suffixes: tuple[str, str] = ("_left", "_right")) -> DataFrame:
     """Equi-join (inner, left, right, full, semi, anti).
 
     With a list of key names, other columns present on both sides are
     suffixed instead of clashing.  Null keys never match (SQL semantics).
-    ``broadcast_max_rows`` broadcasts ``right`` when it is checked to have at
-    most that many rows.
     """
-    if broadcast_max_rows is not None and rows_at_most(right, broadcast_max_rows):
-        right = F.broadcast(right)
     if isinstance(on, Column):
         return left.join(right, on, how)
     keys = list(on)

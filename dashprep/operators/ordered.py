@@ -14,14 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        test = left[k].eqNullSafe(right[k])
-        cond = test if cond is None else cond & test
-    return cond
-
-
 def period_grid(df: DataFrame, by: Sequence[str], period: str, step: str,
                 lo: Column | None = None, hi: Column | None = None) -> DataFrame:
     """Every period from each group's first to its last ``period`` value.

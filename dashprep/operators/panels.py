@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dashprep.operators.combine import concat_tables
+from dashprep.functions.timecols import wall_clock
+from dashprep.operators.combine import concat_tables, lookup_join
 from dashprep.operators.ordered import top_n
+from dashprep.session import materialize
 
 
 def filter_options(fields: Sequence[tuple[str, DataFrame, Column]], limit: int) -> DataFrame:
@@ -36,8 +38,8 @@ def kpi_summary(df: DataFrame, ts: str, current: tuple, previous: tuple,
     is 0 or null.
     """
     t = F.col(ts)
-    in_cur = (t >= F.lit(current[0])) & (t < F.lit(current[1]))
-    in_prev = (t >= F.lit(previous[0])) & (t < F.lit(previous[1]))
+    in_cur = (t >= wall_clock(current[0])) & (t < wall_clock(current[1]))
+    in_prev = (t >= wall_clock(previous[0])) & (t < wall_clock(previous[1]))
     scoped = df.where(in_cur | in_prev).withColumn("__cur", in_cur)
 
     def agg(kind: str, col: Column, mask: Column) -> Column:
@@ -67,19 +69,21 @@ def kpi_summary(df: DataFrame, ts: str, current: tuple, previous: tuple,
 
 
 def sort_page(df: DataFrame, order_by: Sequence[Column], page: int, size: int,
-              max_offset: int = 100_000, row_col: str = "page_row") -> DataFrame:
+              row_col: str = "page_row") -> DataFrame:
     """Zero-based page ``page`` of ``size`` rows under a total order.
 
-    Spark keeps ``offset + size`` rows per task for this sort, so deep pages
-    are refused beyond ``max_offset``.  ``order_by`` must end with a unique
-    key so that pages neither overlap nor skip rows.
+    Rows are sorted by range over all tasks and numbered inside each one;
+    the rows before each task give their positions, so every page costs the
+    same.  ``order_by`` must end with a unique key so that pages neither
+    overlap nor skip rows.
     """
-    offset = page * size
-    if offset > max_offset:
-        raise ValueError(f"page offset {offset} is beyond the limit of {max_offset} rows")
-    window = df.orderBy(*order_by).limit(offset + size)
-    w = Window.orderBy(*order_by)
-    numbered = window.withColumn("__pos", F.row_number().over(w) - 1)
-    return (numbered.where(F.col("__pos") >= offset)
-                    .withColumn(row_col, (F.col("__pos") - offset).cast("int"))
-                    .drop("__pos"))
+    first = page * size
+    ordered = materialize(df.orderBy(*order_by).withColumn("__id", F.monotonically_increasing_id()))
+    task, row = F.shiftright("__id", 33), F.col("__id").bitwiseAND((1 << 33) - 1)
+    before = (ordered.groupBy(task.alias("__task")).agg(F.count(F.lit(1)).alias("__n"))
+              .select("__task", (F.sum("__n").over(Window.orderBy("__task")) - F.col("__n")).alias("__before")))
+    placed = (lookup_join(ordered.withColumn("__task", task), before, ["__task"], how="inner", null_safe=False)
+              .withColumn("__pos", F.col("__before") + row))
+    return (placed.where(F.col("__pos").between(first, first + size - 1))
+                  .withColumn(row_col, (F.col("__pos") - first).cast("int"))
+                  .drop("__pos", "__id", "__task", "__before"))

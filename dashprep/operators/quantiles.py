@@ -2,11 +2,11 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group with a third of all rows lands in one task.
-Here values are range-partitioned by (group, value) instead, which spreads
-even a single group evenly over the partitions.  Counting each group's rows
-per partition gives every partition's first rank; the order statistics
-needed for the requested quantiles are then read from the few partitions
-that hold them, by ranking only those partitions' rows.
+Here equal values are counted first, which also takes the weight off a
+frequent value.  The counts are range-partitioned by (group, value), which
+spreads even a single group evenly.  Adding up each partition's rows gives
+its first rank, and running counts inside the partitions then find the values
+at the wanted positions.
 """
 
 from __future__ import annotations
@@ -17,89 +17,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashprep.operators.combine import lookup_join
-
-
-def _group_key(by: Sequence[str]):
-    if not by:
-        return F.lit("")
-    return F.to_json(F.struct(*[F.col(c) for c in by]), {"ignoreNullFields": "false"})
-
-
-# Largest group, in rows, whose values may sit in one aggregation buffer.
-BUFFER_MAX_ROWS = 1_000_000
+from dashprep.session import materialize
 
 
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str], buffer_max_rows: int = BUFFER_MAX_ROWS,
-                    largest: int | None = None) -> DataFrame:
+                    names: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group (null values skipped), each
     the order statistic at position ``p (n - 1)`` counted from 0,
     interpolating linearly between neighbours.  One row per group that has
     a value: ``by`` columns, ``n`` and one column per name.
 
-    The largest group is measured first (unless the caller passes its
-    size as ``largest``).  When it fits ``buffer_max_rows``
-    Spark's exact ``percentile`` aggregate is used (one pass); otherwise the
-    range-partitioned selection below, whose memory per task does not grow
-    with the largest group.
+    The range-partitioned counts are checkpointed, so that partition numbers
+    stay the same in both passes over them.
     """
-    vals = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    if largest is None:
-        largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).collect()[0][0]
-    if largest is None or largest <= buffer_max_rows:
-        qs = F.percentile("__v", F.array(*[F.lit(float(p)) for p in probs]))
-        out = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), qs.alias("__q"))
-        return out.select(*by, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
-    return distributed_quantiles(df, value, by, probs, names)
+    by = list(by)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+                .groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    ranged = materialize(counts.repartitionByRange(n_parts, *by, "__v").withColumn("__pid", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    parts = ranged.groupBy(*by, "__pid").agg(F.sum("__c").alias("__rows")).select(
+        *by, "__pid", F.sum("__rows").over(group).alias("n"),
+        (F.sum("__rows").over(group.orderBy("__pid")) - F.col("__rows")).alias("__before"))
+    upto = F.sum("__c").over(Window.partitionBy(*by, "__pid").orderBy("__v"))
+    ranks = lookup_join(ranged.withColumn("__upto", upto), parts, [*by, "__pid"], how="inner").select(
+        *by, "__v", "n", (F.col("__before") + F.col("__upto")).alias("__end"), "__c")
+
+    def value_at(rank):
+        return F.max(F.when((rank < F.col("__end")) & (rank >= F.col("__end") - F.col("__c")), F.col("__v")))
 
+    wanted = []
+    for p, name in zip(probs, names):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        wanted += [value_at(F.floor(position)).alias(f"__lo_{name}"), value_at(F.ceil(position)).alias(f"__hi_{name}")]
+    found = ranks.groupBy(*by, "n").agg(*wanted)
 
-def distributed_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float],
-                          names: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """The range-partitioned exact selection (see the module docstring).
+    def between(p, name):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
+        return F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low)).alias(name)
 
-    The range-partitioned values are checkpointed, so partition numbers
-    stay fixed between the counting pass and the selection pass.
-    """
-    spark = df.sparkSession
-    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    vals = (df.select(*by, F.col(value).cast("double").alias("__v"))
-              .where(F.col("__v").isNotNull())
-              .withColumn("__g", _group_key(by)))
-    ranged = (vals.repartitionByRange(n_parts, "__g", "__v")
-                  .withColumn("__pid", F.spark_partition_id())
-                  .checkpoint(eager=True))
-    # One row per (group, partition): its row count and first rank.  Small:
-    # groups times partitions.
-    per_part = ranged.groupBy("__g", "__pid").agg(
-        F.count(F.lit(1)).alias("__c"), *[F.first(c).alias(c) for c in by])
-    w_prev = Window.partitionBy("__g").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = (per_part.withColumn("__off", F.coalesce(F.sum("__c").over(w_prev), F.lit(0)))
-                        .withColumn("__n", F.sum("__c").over(Window.partitionBy("__g"))))
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("__n") - 1)
-        frac = pos - F.floor(pos)
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            wanted.append(F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"),
-                                   rank.cast("long").alias("rank"), frac.alias("frac")))
-    located = (per_part.select("__g", "__pid", "__off", "__c", "__n", *by,
-                               F.explode(F.array(*wanted)).alias("t"))
-                       .where((F.col("t.rank") >= F.col("__off"))
-                              & (F.col("t.rank") < F.col("__off") + F.col("__c")))
-                       .select("__g", "__pid", "__n", *by, "t.qi", "t.side", "t.frac",
-                               (F.col("t.rank") - F.col("__off")).alias("__local")))
-    # Rank only the rows of the partitions that hold a wanted order statistic.
-    needed = located.select("__g", "__pid").distinct().withColumn("__keep", F.lit(True))
-    cand = lookup_join(ranged.select("__g", "__pid", "__v"), needed, ["__g", "__pid"], how="inner",
-                       null_safe=False)
-    ranked = cand.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__g", "__pid").orderBy("__v")) - 1)
-    picked = ranked.join(located, ["__g", "__pid", "__local"])
-    per_q = picked.groupBy("__g", "__n", *by, "qi").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("__v"))).alias("__lo_v"),
-        F.max(F.when(F.col("side") == "hi", F.col("__v"))).alias("__hi_v"),
-        F.first("frac").alias("frac"))
-    per_q = per_q.withColumn("q", F.col("__lo_v") + F.col("frac") * (F.col("__hi_v") - F.col("__lo_v")))
-    wide = per_q.groupBy("__g", "__n", *by).pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    wide = wide.withColumnsRenamed({str(i): name for i, name in enumerate(names)})
-    return wide.select(*by, F.col("__n").alias("n"), *names)
+    return found.select(*by, "n", *[between(p, name) for p, name in zip(probs, names)])

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dashprep.session import materialize
+
 
 def approx_distinct(col: str | Column, lg_nom_entries: int = 12) -> Column:
     """Estimated distinct count from a theta sketch.
@@ -70,11 +72,11 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, min_share: float,
         recs.append([None] * len(names) + [0, rows])
         yield pd.DataFrame(recs, columns=names + ["__count", "__rows"])
 
-    # The summaries are tiny (k counters per task); caching them keeps the
+    # The summaries are tiny (k counters per task); writing them keeps the
     # one pass over the input from being repeated for the row total.
-    parts = df.select(*names).mapInPandas(summarize, out_schema).cache()
+    parts = materialize(df.select(*names).mapInPandas(summarize, out_schema))
     total = parts.select(F.sum("__rows")).scalar()
-    merged = (parts.where(F.col("__rows") == 0).groupBy(*names)
+    merged = (parts.where(F.col("__count") > 0).groupBy(*names)
                    .agg(F.sum("__count").alias(est_col)))
     keep = merged.where(F.col(est_col) >= F.lit(min_share) * total)
     return keep.orderBy(F.col(est_col).desc(), *names).limit(max_rows)

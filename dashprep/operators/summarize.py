@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashprep.operators.clean import is_finite
+from dashprep.operators.combine import lookup_join
 from dashprep.operators.quantiles import exact_quantiles
 
 
@@ -25,7 +26,6 @@ def _agg_expr(fn: str, col: str | None) -> Column:
         "count_distinct": F.count_distinct,
         "sum": F.sum,
         "mean": F.avg,
-        "median": F.median,
         "min": F.min,
         "max": F.max,
         "stddev": F.stddev_samp,
@@ -36,26 +36,35 @@ def _agg_expr(fn: str, col: str | None) -> Column:
 def metric_columns(metrics: Mapping[str, tuple[str, str | None]]) -> list[Column]:
     """``{"out": ("fn", "col")}`` to aggregate expressions.
 
-    Functions: count, count_distinct, sum, mean, median (exact), min, max,
-    stddev (sample).  Nulls are skipped; an all-null sum is null.
+    Functions: count, count_distinct, sum, mean, min, max, stddev (sample).  Nulls are skipped; an all-null sum is null.
     """
     return [_agg_expr(fn, col).alias(name) for name, (fn, col) in metrics.items()]
 
 
 def group_summary(df: DataFrame, by: Sequence[str],
                   metrics: Mapping[str, tuple[str, str | None]]) -> DataFrame:
-    """One row per group (null keys form their own group) with the metrics."""
-    return df.groupBy(*by).agg(*metric_columns(metrics))
+    """One row per group (null keys form their own group) with the metrics.
+
+    Beside the functions of ``metric_columns`` there is ``median``, exact and
+    without holding a group's values in one task.
+    """
+    plain = {name: m for name, m in metrics.items() if m[0] != "median"}
+    out = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), *metric_columns(plain))
+    for name, (fn, col) in metrics.items():
+        if fn == "median":
+            out = lookup_join(out, exact_quantiles(df, col, by, [0.5], [name]).drop("n"), by)
+    return out.select(*by, *metrics)
 
 
 def value_counts(df: DataFrame, col: str, n_col: str = "n", share_col: str = "share") -> DataFrame:
     """Count and share of each value, null included as its own value.
 
-    The total is a scalar subquery: one extra aggregate, no join.
+    The total is a scalar subquery over the same grouped counts, whose
+    shuffle Spark reuses.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (df.groupBy(col).agg(F.count(F.lit(1)).alias(n_col))
-              .withColumn(share_col, F.try_divide(F.col(n_col).cast("double"), total)))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(n_col))
+    total = counts.select(F.sum(n_col)).scalar()
+    return counts.withColumn(share_col, F.try_divide(F.col(n_col).cast("double"), total))
 
 
 _DESCRIBE = ("n", "n_missing", "mean", "stddev", "min", "q1", "median", "q3", "max")
@@ -84,14 +93,10 @@ def describe_columns(df: DataFrame, cols: Sequence[str], exact: bool = False,
     long = wide.select(F.explode(F.array(*[F.col(f"__d{i}") for i in range(len(cols))])).alias("d"))
     stats = long.select("d.*")
     if exact:
-        # One row per column; its counts give the largest quantile group.
-        stats = stats.cache()
-        largest = stats.agg(F.max("n")).collect()[0][0]
         values = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias(name_col), F.when(is_finite(c), F.col(c).cast("double")).alias("x"))
             for c in cols])).alias("e")).select("e.*")
-        qs = exact_quantiles(values, "x", [name_col], [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                             largest=largest).drop("n")
+        qs = exact_quantiles(values, "x", [name_col], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
         stats = stats.join(qs, name_col, "left")
     else:
         stats = stats.select("*", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),

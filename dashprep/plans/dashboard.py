@@ -10,7 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dashprep.functions.timecols import hour_start
+from dashprep.functions.text import norm_category
+from dashprep.functions.timecols import hour_start, wall_clock
 from dashprep.operators.charts import fixed_histogram
 from dashprep.operators.combine import lookup_join
 from dashprep.operators.panels import kpi_summary
@@ -37,7 +38,7 @@ class Selection:
 def selected_trips(trips: DataFrame, stations: DataFrame, sel: Selection) -> DataFrame:
     cur = with_station_district(current_trips(trips), stations).withColumn("bike_type", bike_type_norm())
     cur = cur.where(F.col("bike_type").isin(list(sel.bike_types))
-                    & (F.col("started_at") >= F.lit(sel.start)) & (F.col("started_at") < F.lit(sel.end)))
+                    & (F.col("started_at") >= wall_clock(sel.start)) & (F.col("started_at") < wall_clock(sel.end)))
     if sel.districts is not None:
         cur = cur.where(F.col("district").isin(list(sel.districts)))
     return cur.withColumns({"fare_eur": fare_eur(), "duration_s": F.when(closed(), duration_s())})
@@ -50,7 +51,7 @@ def panels(spark: SparkSession, t: TableSet, sel: Selection) -> dict[str, DataFr
     chosen = selected_trips(t.trips, t.stations, sel).checkpoint(eager=True)
     span = sel.end - sel.start
     before = current_trips(t.trips).where(
-        F.col("started_at").between(F.lit(sel.start - span), F.lit(sel.end))
+        F.col("started_at").between(wall_clock(sel.start - span), wall_clock(sel.end))
         & bike_type_norm().isin(list(sel.bike_types)))
     if sel.districts is not None:
         before = with_station_district(before, t.stations).where(F.col("district").isin(list(sel.districts)))
@@ -82,10 +83,15 @@ def panels(spark: SparkSession, t: TableSet, sel: Selection) -> dict[str, DataFr
                                           F.avg("rating").alias("mean_rating")))
     hourly = chosen.groupBy(hour_start("started_at").alias("obs_at")).agg(F.count(F.lit(1)).alias("departures"))
     weather = latest_weather(t.weather_hourly).where(
-        (F.col("obs_at") >= F.lit(sel.start)) & (F.col("obs_at") < F.lit(sel.end)))
+        (F.col("obs_at") >= wall_clock(sel.start)) & (F.col("obs_at") < wall_clock(sel.end)))
     demand = (lookup_join(weather, hourly, ["obs_at"], how="left", null_safe=False)
               .groupBy("condition").agg(F.count(F.lit(1)).alias("n_hours"),
                                         F.sum(F.coalesce("departures", F.lit(0))).alias("total_departures")))
+    plans = t.riders.select("rider_id", norm_category("plan").alias("plan"))
+    rider_plans = (lookup_join(chosen.select("rider_id", "fare_eur"), plans, ["rider_id"], null_safe=False)
+                   .groupBy("plan").agg(F.count(F.lit(1)).alias("n_trips"),
+                                        F.count_distinct("rider_id").alias("n_riders"),
+                                        F.sum("fare_eur").cast("decimal(18,2)").alias("revenue_eur")))
     return {
         "district_summary": summary,
         "duration_histogram": fixed_histogram(minutes, "m", 0.0, 120.0, 4.0),
@@ -94,6 +100,7 @@ def panels(spark: SparkSession, t: TableSet, sel: Selection) -> dict[str, DataFr
         "station_map": station_map,
         "station_ratings": ratings,
         "weather_demand": demand,
+        "rider_plans": rider_plans,
     }
 
 

@@ -14,6 +14,7 @@ from dashprep.functions.timecols import hour_start
 from dashprep.operators.combine import lookup_join
 from dashprep.plans.common import current_trips, station_labels
 from dashprep.plans.weather import latest_weather
+from dashprep.session import materialize
 from dashprep.sources.tables import TableSet
 
 N_ZONES = 12
@@ -34,6 +35,7 @@ def zone_clusters(stations: DataFrame, trips: DataFrame, k: int = N_ZONES) -> Da
     pts = (st.join(dep, "station_id", "left")
              .withColumn("departures", F.coalesce("departures", F.lit(0)))
              .withColumn("log_dep", F.log1p(F.col("departures").cast("double"))))
+    pts = materialize(pts)
     zoning = Pipeline(stages=[
         VectorAssembler(inputCols=["lat", "lon", "log_dep"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -114,8 +116,8 @@ def forecast_departures(trips: DataFrame, weather: DataFrame, stations: DataFram
     rows = _features(rows).withColumn("is_train", F.col("hour_start") < cutoff)
     level = (rows.where("is_train").groupBy("station_id")
              .agg(F.avg("departures").alias("station_level")))
-    rows = rows.join(level, "station_id", "left").withColumn(
-        "station_level", F.coalesce("station_level", F.lit(0.0)))
+    rows = materialize(rows.join(level, "station_id", "left").withColumn(
+        "station_level", F.coalesce("station_level", F.lit(0.0))))
     model = _design(rows.where("is_train"))
     test = model.transform(rows.where(~F.col("is_train")))
     err = test.select(
@@ -124,7 +126,8 @@ def forecast_departures(trips: DataFrame, weather: DataFrame, stations: DataFram
     rmse = err.select(F.struct("rmse", "baseline_rmse")).scalar()
     typical = (rows.groupBy(F.month("hour_start").alias("m"), F.hour("hour_start").alias("h"))
                .agg(F.avg("temp").alias("temp_c"), F.avg("rain_mm").alias("precip_mm"),
-                    F.avg("wind").alias("wind_kmh"), F.avg("humid").alias("humidity_pct")))
+                    F.avg("wind").alias("wind_kmh"), F.avg("humid").alias("humidity_pct"),
+                    *[F.avg(f"is_{c}").alias(f"typical_{c}") for c in CONDITIONS]))
     future = (st.join(level, "station_id", "left")
                 .withColumn("station_level", F.coalesce("station_level", F.lit(0.0)))
                 .select("station_id", "station_level", F.explode(F.sequence(
@@ -133,7 +136,9 @@ def forecast_departures(trips: DataFrame, weather: DataFrame, stations: DataFram
                     F.expr("INTERVAL 1 HOUR"))).alias("hour_start")))
     future = (future.withColumns({"m": F.month("hour_start"), "h": F.hour("hour_start")})
               .join(typical, ["m", "h"], "left").withColumn("condition", F.lit(None).cast("string")))
-    scored = model.transform(_features(future))
+    # A condition counts by its share of the month's weather at that hour.
+    scored = model.transform(_features(future).withColumns(
+        {f"is_{c}": F.coalesce(f"typical_{c}", F.lit(0.0)) for c in CONDITIONS}))
     return scored.select("station_id", "hour_start",
                          F.greatest(F.col("pred"), F.lit(0.0)).alias("forecast_departures"),
                          rmse.getField("rmse").alias("holdout_rmse"),

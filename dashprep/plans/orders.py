@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dashprep.functions.text import squish
 from dashprep.functions.timecols import month_start
 from dashprep.operators.clean import filter_rows, handle_missing
-from dashprep.operators.combine import join_tables, rows_at_most
+from dashprep.operators.combine import join_tables
 from dashprep.operators.summarize import group_summary
 from dashprep.sources.tables import TableSet
 
@@ -26,9 +26,6 @@ WHERE o_orderstatus = 'F'
 GROUP BY 1, 2
 """
 
-# Dimension tables up to this many rows are broadcast (checked per run).
-DIMENSION_MAX_ROWS = 2_000_000
-
 
 def region_month_revenue(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                          region: DataFrame) -> DataFrame:
@@ -39,13 +36,7 @@ def region_month_revenue(orders: DataFrame, customer: DataFrame, nation: DataFra
     cust = customer.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
     nat = nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_regionkey")
     reg = region.select(F.col("r_regionkey").alias("n_regionkey"), F.col("r_name").alias("region"))
-    # nation and region are tiny, checked dimensions; customer and orders
-    # grow with the data and are joined as the planner sees fit (a shuffle
-    # join at scale, broadcast when adaptive execution measures a small side).
-    geo = join_tables(nat, reg, ["n_regionkey"])
-    if rows_at_most(geo, DIMENSION_MAX_ROWS):
-        geo = F.broadcast(geo)
-    cust_geo = join_tables(cust, geo, ["c_nationkey"])
+    cust_geo = join_tables(cust, join_tables(nat, reg, ["n_regionkey"]), ["c_nationkey"])
     joined = join_tables(finished, cust_geo, ["o_custkey"])
     priced = joined.select(
         "region", month_start("o_orderdate").alias("month"),

@@ -17,6 +17,7 @@ from dashprep.plans.common import SQL_CURRENT_TRIPS, current_trips
 from dashprep.session import fresh_folder
 from dashprep.sources.files import read_table, write_table
 from dashprep.sources.tables import TableSet
+from dashprep.sources.versions import read_current, write_version
 
 # Age bands of the demographic panels: edges in years and their labels.
 AGE_EDGES = [0, 18, 25, 35, 45, 55, 65, 120]
@@ -51,7 +52,10 @@ def apply_rider_changes(riders: DataFrame, updates: DataFrame) -> DataFrame:
     update_id) decides.  Deletes remove the rider; inserts and updates set
     plan and home_district (nulls included); an unknown rider gets its
     earliest change time as signup_at.  Riders without changes stay as
-    they are.  Applying the same feed again changes nothing."""
+    they are, also those whose last applied change is newer than the feed's.
+    Applying the same feed again changes nothing."""
+    if "last_changed_at" not in riders.columns:
+        riders = riders.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
     ch = _ordered_changes(updates)
     last = deduplicate(ch, ["rider_id"], [F.col("changed_at").desc(), F.col("update_id").desc()])
     first_seen = ch.groupBy("rider_id").agg(F.min("changed_at").alias("__first"))
@@ -59,8 +63,8 @@ def apply_rider_changes(riders: DataFrame, updates: DataFrame) -> DataFrame:
         "rider_id", F.col("op").alias("__op"), F.col("plan").alias("__plan"),
         F.col("home_district").alias("__district"), F.col("changed_at").alias("__changed"), "__first")
     merged = riders.join(last, "rider_id", "full")
-    has_change = F.col("__op").isNotNull()
-    out = merged.where(F.coalesce(F.col("__op"), F.lit("")) != "delete").select(
+    has_change = F.col("__op").isNotNull() & F.coalesce(F.col("__changed") >= F.col("last_changed_at"), F.lit(True))
+    out = merged.where(~(has_change & (F.coalesce(F.col("__op"), F.lit("")) == "delete"))).select(
         "rider_id",
         F.when(F.col("signup_at").isNotNull() | ~has_change, F.col("signup_at"))
          .otherwise(F.col("__first")).alias("signup_at"),
@@ -68,16 +72,22 @@ def apply_rider_changes(riders: DataFrame, updates: DataFrame) -> DataFrame:
         "birth_year",
         F.when(has_change, F.col("__district")).otherwise(F.col("home_district")).alias("home_district"),
         "profile",
-        F.col("__changed").alias("last_changed_at"))
+        F.when(has_change, F.col("__changed")).otherwise(F.col("last_changed_at")).alias("last_changed_at"))
     return out
 
 
+def merge_riders(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Apply a change feed to the versioned rider table at ``path``."""
+    write_version(apply_rider_changes(read_current(spark, path), updates), path)
+
+
 def rider_profile_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rider table after the change feed, written as a new table version."""
+    """A rider table after the change feed was merged into it in place."""
     t = TableSet(spark, base_dir)
-    path = fresh_folder(spark, "riders-merged")
-    write_table(apply_rider_changes(t.riders, t.rider_updates), path, "parquet")
-    return read_table(spark, path, "parquet")
+    path = fresh_folder(spark, "riders")
+    write_version(t.riders, path)
+    merge_riders(spark, path, t.rider_updates)
+    return read_current(spark, path)
 
 
 def plan_history(riders: DataFrame, updates: DataFrame) -> DataFrame:

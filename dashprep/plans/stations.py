@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dashprep.functions.text import clean_label, norm_category
-from dashprep.functions.timecols import month_start
+from dashprep.functions.timecols import month_start, wall_clock
 from dashprep.operators.charts import category_shares
 from dashprep.operators.combine import lookup_join
 from dashprep.operators.clean import filter_rows
@@ -96,8 +96,8 @@ def district_summary_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     revenue and durations per start district and bike type."""
     cur = _current_with_district(spark, base_dir).withColumn("bike_type", bike_type_norm())
     sel = filter_rows(cur, isin={"bike_type": ["classic", "electric"]})
-    sel = sel.where((F.col("started_at") >= F.lit(datetime(2026, 1, 1)))
-                    & (F.col("started_at") < F.lit(datetime(2026, 7, 1))))
+    sel = sel.where((F.col("started_at") >= wall_clock(datetime(2026, 1, 1)))
+                    & (F.col("started_at") < wall_clock(datetime(2026, 7, 1))))
     sel = sel.withColumn("__d", F.when(closed(), duration_s()))
     summary = sel.groupBy("district", "bike_type").agg(
         F.count(F.lit(1)).alias("n_trips"),

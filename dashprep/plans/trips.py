@@ -154,7 +154,7 @@ def quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.struct(F.lit("superseded").alias("check"), F.col("n_rows"), F.col("superseded").alias("n_bad")),
     )).alias("c")).select("c.*")
     return concat_tables([row_checks, group_checks]).select(
-        "check", F.col("n_rows").cast("bigint").alias("n_rows"),
+        "check", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.col("n_bad"), F.lit(0)).cast("bigint").alias("n_bad"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every dashprep job relies on: UTC wall-clock time, adaptive
 # execution (runtime re-planning, partition coalescing, skew splitting).
@@ -39,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage files write below this folder so that the
     files survive the loss of an executor.  When the session names no folder
-    (a local test session), a fresh temporary folder is set as the checkpoint
-    directory; on a cluster the setting is expected to be present.
+    a local session gets a fresh temporary folder; on a cluster, whose
+    machines do not share one, this is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -49,11 +49,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="dashprep-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for the calling job alone, in the checkpoint folder.
+
+    Unlike a cached table, it is never picked up by a later query over the
+    same files, which may have changed by then.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

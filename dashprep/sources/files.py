@@ -96,27 +96,19 @@ def read_table(spark: SparkSession, path: str | Sequence[str], fmt: str = "parqu
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = (), mode: str = "errorifexists",
-                files_per_partition: int = 1, **opts) -> None:
+                partition_by: Sequence[str] = (), mode: str = "errorifexists", **opts) -> None:
     """Export a table; by default the write fails when ``path`` already exists.
 
     Executors write the files; no rows pass through the Python driver.  A
-    partitioned write first shuffles rows by the partition columns (plus a
-    hash salt of ``files_per_partition`` values), so each output folder is
-    written by a few tasks instead of every task writing a small file into
-    every folder; raise ``files_per_partition`` for very large partitions.
+    partitioned write first gathers the rows of each output folder, so that
+    not every task writes a small file into every folder; adaptive execution
+    deals a large folder's rows to several tasks, by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {_FORMATS}")
     if partition_by:
-        keys = [F.col(c) for c in partition_by]
-        if files_per_partition > 1:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-            keys.append(salt)
-        # An explicit count keeps adaptive execution from folding the
-        # shuffle into a single writing task.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(n, *keys)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.format(fmt).mode(mode).options(**_options(fmt, reading=False)).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

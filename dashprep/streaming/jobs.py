@@ -8,22 +8,18 @@ an uninterrupted run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
 from dashprep.functions.timecols import hour_start
 from dashprep.operators.combine import lookup_join
 from dashprep.plans.common import fare_eur, station_labels
 from dashprep.plans.docks import READING_COLUMNS, status_norm
 from dashprep.sources import schemas
-from dashprep.sources.files import write_table
-from dashprep.streaming.tables import latest_per_key, read_latest, start_upsert, write_batch
+from dashprep.streaming.tables import latest_per_key, read_earlier, read_latest, start_upsert, write_batch
 
 TRIP_COLUMNS = [f.name for f in schemas.TRIPS.fields]
 
@@ -77,92 +73,34 @@ def read_station_status(spark: SparkSession, table: str, stations: DataFrame) ->
 
 # ------------------------------------------------ counts over current trips
 
-_TRIP_STATE = StructType([
-    StructField("received_at", TimestampNTZType()),
-    StructField("station_id", LongType()),
-    StructField("hour_start", TimestampNTZType()),
-    StructField("day", DateType()),
-    StructField("fare_cents", LongType()),
-])
-
-_DELTAS = StructType([
-    StructField("station_id", LongType()),
-    StructField("hour_start", TimestampNTZType()),
-    StructField("day", DateType()),
-    StructField("d_trips", LongType()),
-    StructField("d_fare_cents", LongType()),
-    StructField("d_fares", LongType()),
-])
-
-
-def _trip_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per trip: when a newer record arrives, retract the old record's
-    contribution and add the new one's."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    new = pdf.loc[pdf["received_at"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= new["received_at"]:
-        return
-    rows = []
-
-    def fare_parts(cents):
-        return (0, 0) if cents is None or pd.isna(cents) else (int(cents), 1)
-
-    if old is not None:
-        cents, has = fare_parts(old[4])
-        rows.append((old[1], old[2], old[3], -1, -cents, -has))
-    cents, has = fare_parts(new["fare_cents"])
-    station = None if pd.isna(new["station_id"]) else int(new["station_id"])
-    rows.append((station, new["hour_start"], new["day"], 1, cents, has))
-    state.update((new["received_at"], station, new["hour_start"], new["day"],
-                  None if has == 0 else cents))
-    yield pd.DataFrame(rows, columns=_DELTAS.fieldNames())
-
-
-def start_trip_deltas(spark: SparkSession, source: str, table: str, checkpoint: str,
+def start_trip_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Stream of count and revenue changes caused by each trip's latest record.
+    """Maintain the station, hour, day and fare of each trip's latest record,
+    from which the counts below are read.
 
-    A revision that moves a trip to another station, hour or day retracts
-    it from the old group; repeats change nothing.  Each micro-batch writes
-    its changes summed per group.
+    A revision that moves a trip to another station, hour or day replaces the
+    old values; repeats and late, older records change nothing.
     """
-    stream = read_trip_stream(spark, source).select(
+    facts = read_trip_stream(spark, source).select(
         "trip_id", "received_at", F.col("start_station_id").alias("station_id"),
         hour_start("started_at").alias("hour_start"), F.to_date("started_at").alias("day"),
-        (fare_eur() * 100).cast("long").alias("fare_cents"))
-    deltas = stream.groupBy("trip_id").applyInPandasWithState(
-        _trip_deltas, _DELTAS, _TRIP_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        summed = df.groupBy("station_id", "hour_start", "day").agg(
-            F.sum("d_trips").alias("d_trips"), F.sum("d_fare_cents").alias("d_fare_cents"),
-            F.sum("d_fares").alias("d_fares"))
-        write_batch(summed, table, batch_id)
-
-    return (deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(sink).trigger(**(trigger or {"availableNow": True})).start())
-
-
-def _summed(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    d = spark.read.parquet(table)
-    return d.groupBy(*keys).agg(F.sum("d_trips").alias("n_trips"),
-                                F.sum("d_fare_cents").alias("fare_cents"),
-                                F.sum("d_fares").alias("n_fares")).where(F.col("n_trips") > 0)
+        fare_eur().alias("fare_eur"))
+    return start_upsert(latest_per_key(facts, ["trip_id"], ["received_at"]), table, checkpoint,
+                        trigger or {"availableNow": True})
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current trips per start station and start hour."""
-    g = _summed(spark, table, ["station_id", "hour_start"])
-    return g.select(F.col("station_id").alias("start_station_id"), "hour_start", "n_trips")
+    trips = read_latest(spark, table, ["trip_id"], ["received_at"])
+    return trips.groupBy(F.col("station_id").alias("start_station_id"), "hour_start").agg(
+        F.count(F.lit(1)).alias("n_trips"))
 
 
 def read_daily_kpis(spark: SparkSession, table: str) -> DataFrame:
     """Current trips and revenue per start day."""
-    g = _summed(spark, table, ["day"])
-    revenue = F.when(F.col("n_fares") > 0, (F.col("fare_cents").cast("decimal(20,0)") / 100)
-                     .cast("decimal(18,2)"))
-    return g.select("day", "n_trips", revenue.alias("revenue_eur"))
+    trips = read_latest(spark, table, ["trip_id"], ["received_at"])
+    return trips.groupBy("day").agg(F.count(F.lit(1)).alias("n_trips"),
+                                    F.sum("fare_eur").cast("decimal(18,2)").alias("revenue_eur"))
 
 
 # ------------------------------------------------------- readings ingest
@@ -176,34 +114,33 @@ def _reading_checks(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def start_readings_ingest(spark: SparkSession, source: str, stations: DataFrame, table: str,
-                          quarantine: str, checkpoint: str, trigger: dict | None = None,
-                          dedupe_delay: str = "1 day") -> StreamingQuery:
-    """Load snapshots as they arrive: drop repeats (copies share received_at,
-    so the repeat state is kept only ``dedupe_delay`` past the watermark),
-    quarantine invalid readings with a reason and append valid ones to a
-    table partitioned by reading date.  A replayed batch replaces its own
-    partitions, so restarts neither lose nor repeat readings."""
-    known = stations.select("station_id", F.lit(True).alias("__known")).cache()
-    stream = (read_reading_stream(spark, source)
-              .withColumn("__arrived", F.col("received_at").cast("timestamp"))
-              .withWatermark("__arrived", dedupe_delay)
-              .dropDuplicates(["reading_id", "__arrived"])
-              .drop("__arrived"))
+def start_readings_ingest(spark: SparkSession, source: str, read_stations: Callable[[], DataFrame], table: str,
+                          quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Load snapshots as they arrive: quarantine invalid readings with a
+    reason and append valid ones to a table partitioned by reading date.
 
+    A reading is taken however late it comes.  Repeats are found by looking
+    for the batch's readings in the days of the table that it touches.  A
+    replayed batch replaces its own files, so restarts neither lose nor
+    repeat readings.  ``read_stations`` gives the stations registered by the
+    time of each batch.
+    """
     def sink(df: DataFrame, batch_id: int) -> None:
-        checked = _reading_checks(df.join(F.broadcast(known), "station_id", "left")).persist()
+        known = read_stations().select("station_id", F.lit(True).alias("__known")).distinct()
+        checked = _reading_checks(df.dropDuplicates(["reading_id"]).join(known, "station_id", "left")).persist()
         valid = checked.where(F.col("reason").isNull()).select(
-            *READING_COLUMNS, F.to_date("read_at").alias("read_date"))
-        valid = valid.withColumn("status", status_norm())
-        write_table(valid.withColumn("ingest_batch", F.lit(batch_id)), table, "parquet",
-                    partition_by=["read_date", "ingest_batch"], mode="overwrite",
-                    partitionOverwriteMode="dynamic")
+            *READING_COLUMNS, F.to_date("read_at").alias("read_date")).withColumn("status", status_norm())
+        days = valid.agg(F.min("read_date"), F.max("read_date")).first()
+        earlier = read_earlier(table, batch_id, valid).where(F.col("read_date").between(*map(F.lit, days)))
+        write_batch(valid.join(earlier.select("reading_id"), "reading_id", "left_anti"), table, batch_id,
+                    partition_by=["read_date"])
         bad = checked.where(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
-        write_batch(bad, quarantine, batch_id)
+        seen = read_earlier(quarantine, batch_id, bad).select("reading_id")
+        write_batch(bad.join(seen, "reading_id", "left_anti"), quarantine, batch_id)
         checked.unpersist()
 
-    return (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return (read_reading_stream(spark, source).writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(sink).trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -2,7 +2,7 @@
 
 A stream upserts by key: each micro-batch appends the latest record of every
 key it touched under ``batch_id=<n>``; readers keep the newest record per
-key.  ``compact`` rewrites the folder to one record per key.
+key.  ``compact`` copies the table to a new folder with one record per key.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dashprep.operators.clean import deduplicate
 from dashprep.sources.files import write_table
@@ -56,7 +57,20 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequ
     return latest.drop(BATCH_COL)
 
 
+def read_earlier(path: str, batch_id: int, like: DataFrame) -> DataFrame:
+    """What the batches before ``batch_id`` wrote, with the columns of ``like``."""
+    if batch_id == 0:
+        return like.limit(0)
+    schema = StructType([*like.schema.fields, StructField(BATCH_COL, LongType())])
+    return (like.sparkSession.read.schema(schema).parquet(path)
+            .where(F.col(BATCH_COL) < batch_id).drop(BATCH_COL))
+
+
 def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
             target: str) -> None:
-    """Rewrite the current table to ``target`` with one record per key."""
-    write_table(read_latest(spark, path, keys, order), target, "parquet", mode="errorifexists")
+    """Copy the current table to ``target`` with one record per key.
+
+    The stream can then go on there, with the same checkpoint: the copy counts
+    as older than every batch.
+    """
+    write_table(read_latest(spark, path, keys, order), f"{target}/{BATCH_COL}=-1", "parquet", mode="errorifexists")

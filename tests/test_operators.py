@@ -211,8 +211,10 @@ def test_sort_page_order_and_limit(spark):
     page = sort_page(df, [F.col("v").desc(), F.col("id").asc()], 1, 10).orderBy("page_row").collect()
     ranked = sorted(range(40), key=lambda i: (-(i % 7), i))[10:20]
     assert [r.id for r in page] == ranked and [r.page_row for r in page] == list(range(10))
-    with pytest.raises(ValueError):
-        sort_page(df, [F.col("id")], 10_000, 100)
+    large = spark.range(150_000).withColumn("v", F.col("id") % 7)
+    deep = sort_page(large, [F.col("v").desc(), F.col("id")], 1300, 100).orderBy("page_row").collect()
+    assert [r.id for r in deep] == sorted(range(150_000), key=lambda i: (-(i % 7), i))[130_000:130_100]
+    assert sort_page(df, [F.col("id")], 9, 10).count() == 0
 
 
 def test_resample_and_period_change(spark):
@@ -285,8 +287,8 @@ def test_approx_distinct_exact_for_small_groups(spark):
     assert got == {g: g * 37 + 1 for g in range(5)}
 
 
-def test_distributed_quantiles_match_percentile(spark):
-    from dashprep.operators.quantiles import distributed_quantiles, exact_quantiles
+def test_exact_quantiles_match_percentile(spark):
+    from dashprep.operators.quantiles import exact_quantiles
     rng = random.Random(2)
     rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b", None]),
              rng.choice([rng.random() * 100, 5.0, None, float(rng.randrange(10))])) for _ in range(5000)]
@@ -297,10 +299,34 @@ def test_distributed_quantiles_match_percentile(spark):
     def as_dict(out):
         return {r.g: tuple(round(x, 9) for x in r[1:]) for r in out.collect()}
 
-    small = as_dict(exact_quantiles(df, "v", ["g"], probs, names))
-    spread = as_dict(distributed_quantiles(df, "v", ["g"], probs, names, partitions=7))
-    assert small == spread
-    assert "empty" not in small and small["single"] == (1, 3.0, 3.0, 3.0, 3.0, 3.0)
+    want = as_dict(df.where("v is not null").groupBy("g").agg(
+        F.count("v"), *[F.percentile("v", F.lit(p)) for p in probs]))
+    assert as_dict(exact_quantiles(df, "v", ["g"], probs, names, partitions=7)) == want
+    assert "empty" not in want
+    whole = exact_quantiles(df, "v", [], [0.5], ["med"]).first()
+    assert whole.med == pytest.approx(df.agg(F.percentile("v", F.lit(0.5))).first()[0])
+
+
+def test_flattened_text_must_be_one_json_object(spark):
+    # Made-up broken texts.
+    texts = ['{"app": "ios"}', '{"app": "ios"} junk', "{'app': 'ios'}", '{"app": "a"}, {"app": "b"}', "[", "", None, "3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, props string")
+    got = {r.id: r.app for r in flatten_column(df, "props", json_schema="app STRING").collect()}
+    assert got == {0: "ios", **{i: None for i in range(1, len(texts))}}
+
+
+def test_time_limits_mean_the_wall_clock(spark):
+    df = spark.createDataFrame([(datetime(2026, 12, 1),), (datetime(2026, 12, 31, 23, 59),), (datetime(2027, 1, 1),)],
+                               "ts timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        kpi = kpi_summary(df, "ts", (datetime(2026, 12, 1), datetime(2027, 1, 1)),
+                          (datetime(2026, 11, 1), datetime(2026, 12, 1)), {"n": ("count", F.lit(1))}).first()
+        inside = filter_rows(df, between={"ts": (datetime(2026, 12, 1), datetime(2026, 12, 2))}).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (kpi.current, kpi.previous, inside) == (2.0, 0.0, 1)
 
 
 def test_neighbor_values_match_lag_and_lead(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dashprep.plans.common import current_trips, fare_eur
 from dashprep.sources import schemas
 from dashprep.streaming import jobs
+from dashprep.streaming.tables import compact
 
 T0 = datetime(2026, 3, 2, 8, 0, 0)
 
@@ -44,7 +45,7 @@ def test_current_trips_and_counts_survive_a_restart(spark):
     for part, rows in (("part0", FIRST), ("part1", SECOND)):
         _deliver(spark, rows, os.path.join(src, part))
         jobs.start_current_trips(spark, pattern, table, ck1).awaitTermination()
-        jobs.start_trip_deltas(spark, pattern, deltas, ck2).awaitTermination()
+        jobs.start_trip_counts(spark, pattern, deltas, ck2).awaitTermination()
 
     batch = current_trips(spark.createDataFrame(FIRST + SECOND, schemas.TRIPS))
     got = sorted(map(tuple, jobs.read_current_trips(spark, table).collect()), key=repr)
@@ -57,3 +58,42 @@ def test_current_trips_and_counts_survive_a_restart(spark):
     want = batch.groupBy(F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(fare_eur()).cast("decimal(18,2)").alias("rev")).collect()
     assert kpis == {r.day: (r.n, r.rev) for r in want}
+
+
+def _reading(reading_id, station, day, received_day, bikes=3, docks=5):
+    return (reading_id, station, T0 + timedelta(days=day), bikes, 1, docks, " ok ", T0 + timedelta(days=received_day))
+
+
+def test_ingest_takes_late_readings_and_drops_repeats_across_batches(spark):
+    root = tempfile.mkdtemp(prefix="dashprep-ingest-")
+    source, table, bad = (os.path.join(root, name) for name in ("source", "table", "quarantine"))
+    registered = [10]
+    # Made-up snapshots: the third delivery is older than the second by days.
+    deliveries = [[_reading(1, 10, 0, 0), _reading(1, 10, 0, 0), _reading(2, 99, 0, 0), _reading(3, 10, 0, 0, bikes=-1)],
+                  [_reading(4, 10, 5, 5), _reading(1, 10, 0, 0), _reading(5, 10, 5, 5, docks=None), _reading(2, 99, 0, 0)],
+                  [_reading(6, 10, 2, 2), _reading(7, 11, 2, 2), _reading(8, 10, 2, 2, bikes=None),
+                   _reading(9, 10, 2, 2, docks=-4), _reading(4, 10, 5, 5)]]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schemas.DOCK_READINGS).coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+        if i == 2:
+            registered.append(11)                        # a station that opened since the start
+        jobs.start_readings_ingest(
+            spark, os.path.join(source, "part*"), lambda: spark.createDataFrame([(s,) for s in registered], "station_id long"),
+            table, bad, os.path.join(root, "checkpoint")).awaitTermination()
+    assert sorted(r.reading_id for r in jobs.read_ingested_readings(spark, table).collect()) == [1, 4, 6, 7]
+    reasons = {r.reading_id: r.reason for r in spark.read.parquet(bad).collect()}
+    assert reasons == {2: "unknown_station", 3: "negative_bikes", 5: "missing_docks", 8: "missing_bikes",
+                       9: "negative_docks"}
+    assert spark.read.parquet(bad).count() == len(reasons)
+
+
+def test_stream_goes_on_in_a_compacted_table(spark):
+    root = tempfile.mkdtemp(prefix="dashprep-compact-")
+    source, old, new, checkpoint = (os.path.join(root, name) for name in ("source", "old", "new", "checkpoint"))
+    _deliver(spark, FIRST, os.path.join(source, "part0"))
+    jobs.start_current_trips(spark, os.path.join(source, "part*"), old, checkpoint).awaitTermination()
+    compact(spark, old, ["trip_id"], ["received_at"], new)
+    _deliver(spark, SECOND, os.path.join(source, "part1"))
+    jobs.start_current_trips(spark, os.path.join(source, "part*"), new, checkpoint).awaitTermination()
+    want = current_trips(spark.createDataFrame(FIRST + SECOND, schemas.TRIPS))
+    assert sorted(map(repr, jobs.read_current_trips(spark, new).collect())) == sorted(map(repr, want.collect()))
