@@ -12,13 +12,17 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dashprep.llm.text import read_columns, text_or_empty, word_hashes
 
@@ -27,45 +31,75 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 QUERY_TERMS = 24            # of a seed, by weight
 K1, B = 1.2, 0.75           # BM25's usual constants
-CACHED_CHUNKS = 1_000_000
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 
 # White space that is more than one space before a word: the tokenizer must see it as a whole.
-_LOOSE_SPACE = re.compile(r"\s \s|\s \Z|  ")
+_WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+_LOOSE_SPACE = rf"{_WHITE} {_WHITE}|{_WHITE} $|  "
+# Text that the tokenizer is sure to cut into runs of letters, digits or signs, and line breaks:
+# Latin and Cyrillic without apostrophes, which can begin a suffix, and without added tokens.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ", r"!-&(-/:;=-@\[-`{-~"
+_PLAIN = re.compile(rf" ?[{_LETTERS}{_SIGNS}0-9](?:[{_LETTERS}{_SIGNS}0-9]|\n(?!\n))*")
+_RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n")
+# A byte-level model's signs for bytes: the visible Latin-1 character, else one from 256 upwards.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers, with a cache of words.
+    """Token ids of texts, with a cache of words.
 
     A byte-level tokenizer never joins characters across a single space, so
-    texts are encoded word by word, each with the space before it.  Other
+    each different word is encoded once, with the space before it.  Other
     tokenizers, and texts with loose white space, are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.by_word = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and not self.tokenizer.normalizer
-        self.cache = _Chunks(self._whole)
+        self.model = self.tokenizer.model
+        cut = self.tokenizer.pre_tokenizer
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = (isinstance(cut, ByteLevel) and cut.use_regex and not self.tokenizer.normalizer
+                        and all("<" in t and " " not in t for t in added))
+        self.cache: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if not self.by_word or _LOOSE_SPACE.search(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        return self._whole(first) + b"".join(map(self.cache.__getitem__, rest))
-
-
-class _Chunks(dict):
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self[chunk] = self.encode(" " + chunk)
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of a word with the space before it, or of a part of one."""
+        ids = self.cache.get(chunk)
+        if ids is None:
+            runs = _RUNS.findall(chunk) if _PLAIN.fullmatch(chunk) or chunk == "\n" else []
+            if len(runs) == 1:
+                signs = chunk.encode().decode("latin-1").translate(_BYTE_SIGNS)
+                ids = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+            else:
+                ids = b"".join(map(self._chunk, runs)) if runs else self._whole(chunk)
+            if len(chunk) <= CACHED_LENGTH:
+                self.cache[chunk] = ids
         return ids
 
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids before each text (one more at the end)."""
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        texts = texts.cast(pa.large_string())
+        whole = pc.match_substring_regex(texts, _LOOSE_SPACE) if self.by_word else pa.array([True] * len(texts))
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        first = words.offsets.to_numpy()
+        heads = pc.if_else(whole, texts, words.flatten().take(words.offsets[:-1]))
+        coded = words.flatten().dictionary_encode()
+        chunks = [*map(self._whole, heads.to_pylist()), *(self._chunk(" " + w) for w in coded.dictionary.to_pylist())]
+        chunk = coded.indices.to_numpy() + len(texts)
+        chunk[first[:-1]] = np.arange(len(texts))
+
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks)) // 4
+        begins = np.cumsum(lengths) - lengths
+        places = np.concatenate([[0], np.cumsum(lengths[chunk])])
+        at = np.repeat(begins[chunk] - places[:-1], lengths[chunk]) + np.arange(places[-1])
+        return np.frombuffer(b"".join(chunks), "<u4")[at], places[first]
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> Encoder:
@@ -80,7 +114,7 @@ class LexicalIndex:
         hashes, first = word_hashes(texts)
         self.n = len(texts)
         row = np.repeat(np.arange(self.n), np.diff(first))
-        terms, term = np.unique(hashes, return_inverse=True)
+        term, terms = pd.factorize(hashes)
         pairs, tf = np.unique(row * max(1, len(terms)) + term, return_counts=True)
         row, term = np.divmod(pairs, max(1, len(terms)))
         df = np.bincount(term, minlength=len(terms))
@@ -133,9 +167,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                    window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Cut all documents into pieces and place them in sequences of ``window`` tokens.
 
-    Returns (id_col, start, ids, doc_tokens, sequence_id, offset): ``ids`` are
-    the piece's tokens, ``start`` counts the document's tokens before it and
-    ``offset`` the sequence's.  Each document ends with ``end_id``; null and
+    Returns (id_col, start, ids, ids_crc32, doc_tokens, sequence_id, offset):
+    ``ids`` are the piece's tokens, ``ids_crc32`` is the checksum of their
+    little-endian 32-bit values, ``start`` counts the document's tokens
+    before the piece and ``offset`` the sequence's.  Each document ends with ``end_id``; null and
     empty texts consist of it alone.  Repeated rows are packed each; other
     columns are ignored.  Sequences are full but for the last of each shard
     of about ``SHARD_BYTES`` of text.
@@ -150,30 +185,34 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         encode = _encoder(shared.value)
         table = table.sort_by([(id_col, "ascending")])
         texts = pa.concat_arrays(table["text"].chunks)
-        end = np.array([end_id], "<u4").tobytes()
-        ids = [encode(t.as_py()) + end for t in texts]
-        lengths = np.array([len(x) // 4 for x in ids])
-        rows, starts, pieces, places, at = [], [], [], [], 0
+        ids, first = encode(texts)
+        ids = np.insert(ids, first[1:], end_id)
+        first = first + np.arange(len(first))
+        lengths = np.diff(first)
+        rows, starts, places, at = [], [], [], 0
         for row in packing_order(LexicalIndex(texts), lengths, window):
             start = 0
             while start < lengths[row]:
-                n = min(int(lengths[row]) - start, window - at % window)
                 rows.append(row)
                 starts.append(start)
-                pieces.append(np.frombuffer(ids[row], "<u4", n, 4 * start))
                 places.append(at)
+                n = min(int(lengths[row]) - start, window - at % window)
                 start, at = start + n, at + n
-        places = np.array(places)
+        places = np.array([*places, at])
+        pieces = [ids[a:a + n] for a, n in zip(first[rows] + starts, np.diff(places))]
         return pa.table({
             id_col: table[id_col].take(pa.array(rows)), "start": pa.array(starts, pa.int64()),
-            "ids": pa.array(pieces, pa.list_(pa.int32())), "doc_tokens": pa.array(lengths[rows]),
-            "sequence_id": pa.array(places // window + (table["shard"][0].as_py() << 32)),
-            "offset": pa.array(places % window)})
+            "ids": pa.ListArray.from_arrays(pa.array(places, pa.int32()), np.concatenate(pieces).view(np.int32)),
+            "ids_crc32": pa.array([zlib.crc32(p) for p in pieces], pa.int64()),
+            "doc_tokens": pa.array(lengths[rows]),
+            "sequence_id": pa.array(places[:-1] // window + (table["shard"][0].as_py() << 32)),
+            "offset": pa.array(places[:-1] % window)})
 
     id_type = source.schema[0].dataType.simpleString()
     shard = F.pmod(F.xxhash64(id_col, F.crc32(F.col("text").cast("binary"))), F.lit(n_shards)).alias("shard")
     return source.select("*", shard).groupBy("shard").applyInArrow(
-        pack, f"`{id_col}` {id_type}, start bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint")
+        pack, f"`{id_col}` {id_type}, start bigint, ids array<int>, ids_crc32 bigint, doc_tokens bigint, "
+              "sequence_id bigint, offset bigint")
 
 
 def default_tokenizer() -> str:
@@ -184,20 +223,5 @@ def default_tokenizer() -> str:
 def packing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies, with a checksum of its token ids."""
     packed = pack_documents(read_columns(spark, base_dir, "documents", "doc_id", "text"), default_tokenizer())
-    return with_checksums(packed).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """Replace ``ids`` by their number and the CRC-32 of their little-endian 32-bit values."""
-    def digest(batches):
-        for batch in batches:
-            ids = [x.values.to_numpy() for x in batch["ids"]]
-            yield pa.RecordBatch.from_arrays(
-                [*(c for c, n in zip(batch.columns, batch.schema.names) if n != "ids"),
-                 pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())],
-                [*(n for n in batch.schema.names if n != "ids"), "length", "ids_crc32"])
-
-    zero = F.lit(0).cast("long")
-    return packed.mapInArrow(digest, packed.drop("ids").withColumns({"length": zero, "ids_crc32": zero}).schema)
+    return packed.select("doc_id", "start", F.size("ids").cast("long").alias("length"), "ids_crc32", "doc_tokens",
+                         "sequence_id", "offset")

@@ -1,6 +1,8 @@
 """Packing: every token once, little padding, neighbours together, the tokenizer's own ids."""
 
 import random
+import struct
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -23,9 +25,11 @@ def test_words_give_the_ids_of_whole_texts(path):
     assert encode.by_word
     tokenizer = Tokenizer.from_file(path)
     rng = random.Random(1)
-    texts = [t or "" for t in TEXTS] + ["".join(rng.choices("ab'sé1, .\n\t ", k=40)) for _ in range(3000)]
-    for text in texts:
-        assert list(memoryview(encode(text)).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = [t or "" for t in TEXTS] + ["".join(rng.choices("ab'sé1, .\n\t <|½ж中­", k=40)) for _ in range(6000)]
+    texts += ["Hello, world... it's FINE! ok?yes a.b, it'll don't; x,, Ünï 12. end."]
+    ids, first = encode(pa.array(texts))
+    for text, start, end in zip(texts, first, first[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_pieces_make_up_the_documents_and_fill_the_sequences(spark, path, monkeypatch):
@@ -39,6 +43,7 @@ def test_pieces_make_up_the_documents_and_fill_the_sequences(spark, path, monkey
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        assert all(p.ids_crc32 == zlib.crc32(struct.pack(f"<{len(p.ids)}I", *p.ids)) for p in own)
         assert [x for p in own for x in p.ids] == ids and {p.doc_tokens for p in own} == {len(ids)}
         assert [p.start for p in own] == [sum(len(q.ids) for q in own[:j]) for j in range(len(own))]
     sequences = {}
