@@ -35,6 +35,7 @@ from dashprep.llm.text import blocks, read_columns, saved, shingle_sets, text_or
 
 SKETCH = 64
 BLOCK = 400                 # members of a hub's group compared in one task, twice
+BROADCAST_IDS = 4_000_000   # ids of compared documents sent to every task, 32 MB at most
 # Deviations that an estimate or an overlap may fall short of its expected value before a pair is
 # given up: a chance under one in a million for a pair at the threshold.
 DEVIATIONS = 5.2
@@ -157,6 +158,8 @@ def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(shingle_sets(batch.column(1)), pa.list_(pa.int64()))], ["id", "shingles"])
 
+    if ids.count() <= BROADCAST_IDS:                     # else the texts move to their ids
+        ids = F.broadcast(ids)
     return docs.join(ids, "id", "left_semi").mapInArrow(shingles, "id bigint, shingles array<bigint>")
 
 
@@ -179,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     firsts = sketches.where("n_shingles > 0").join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
     pairs = saved(_hub_members(firsts), "hub-members")
 
-    ids = pairs.select("id").union(pairs.select("hub")).distinct()
+    ids = saved(pairs.select("id").union(pairs.select("hub")).distinct(), "compared-ids")
     sets = saved(_whole_sets(docs, ids), "shingle-sets")
     hub_sets = sets.toDF("hub", "hub_shingles")
     sketch, hub_sketch = F.slice("shingles", 1, k), F.slice("hub_shingles", 1, k)
