@@ -1,35 +1,25 @@
 """Find benchmark items that leaked into documents.
 
-Item-sized windows of a document are fingerprinted with SimHash, 64 bits over
-their words.  Two fingerprints within ``RADIUS`` bits differ by at most
-``RADIUS`` / 4 bits in one of four 16-bit blocks; every item is listed under
-all values that close to each of its blocks, so equality on a block finds all
-fingerprints within the radius.  The exact weighted similarity of five-word
-shingles then decides.
+Item-sized windows of a document are compared with the items by their
+five-word shingles, counted as often as they occur.  A window that reaches the
+wanted similarity holds at least that share of the item's shingles.  So the
+places of an item's shingles in a document tell which windows can be similar,
+and none of the others is built.
 
-A window can only be similar to an item if it shares a shingle with one, and
-it may then be moved to begin with that shingle.  So windows begin at shared
-shingles, which leaves most documents out before any fingerprint is made.
+A similar window may be moved to begin with a shingle of the item without
+losing one, so only these windows are tried.
 
 All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashprep.llm.text import read_columns, saved
 
 SHINGLE = 5
-RADIUS = 11
-BLOCK_BITS = 16
-LANES = 0x0001000100010001  # the lowest bit of four 16-bit counters
-# Every change of up to RADIUS / 4 bits to a block.
-CHANGES = [sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(BLOCK_BITS), n)]
 BROADCAST_SHINGLES = 500_000
 
 
@@ -47,21 +37,6 @@ def _shingles(hashes: str) -> Column:
         lambda i: F.xxhash64(F.slice(hashes, i, F.lit(SHINGLE))))).otherwise(F.array().cast("array<bigint>"))
 
 
-def _fingerprint(hashes: str) -> Column:
-    """SimHash: each bit is set if it is set in more than half of the hashes.
-
-    Sixteen sums count four bits each, side by side, so windows may have up
-    to 16,383 words.
-    """
-    def bits(j: int) -> Column:
-        count = F.aggregate(hashes, F.lit(0).cast("long"),
-                            lambda total, h: total + F.shiftright(h, j).bitwiseAND(F.lit(LANES)))
-        half = F.lit(16383) - F.floor(F.size(hashes) / 2)
-        return F.shiftleft(F.shiftright(count + half * F.lit(LANES), 14).bitwiseAND(F.lit(LANES)), j)
-
-    return reduce(Column.bitwiseOR, [bits(j) for j in range(16)])
-
-
 def _numbered(shingles: str) -> Column:
     """Each shingle with the number of times it came before, so that sets of these compare as bags."""
     return F.transform(shingles, lambda x, i: F.struct(x.alias("shingle"), F.size(F.filter(
@@ -82,31 +57,28 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """
     items = _word_hashes(items.withColumnRenamed(item_id_col, "_item"), "_item", item_text_col).where(
         F.size("hashes") >= SHINGLE).distinct()
-    items = saved(items.select("_item", "hashes", F.size("hashes").alias("length"), _shingles("hashes").alias("shingles"),
-                               _fingerprint("hashes").alias("fingerprint")), "benchmark-items")
-    listed = items.select("length", F.explode("shingles").alias("shingle")).distinct()
+    items = saved(items.select(F.monotonically_increasing_id().alias("_row"), "_item", F.size("hashes").alias("length"),
+                               _shingles("hashes").alias("shingles")), "benchmark-items")
+    least = F.greatest(F.lit(1), F.ceil(F.size("shingles") * F.lit(similarity) - 1e-9)).cast("int")
+    listed = items.select("_row", "length", least.alias("least"), F.explode(F.array_distinct("shingles")).alias("shingle"))
     if listed.count() <= BROADCAST_SHINGLES:
         listed = F.broadcast(listed)
 
-    documents = _word_hashes(docs.withColumnRenamed(id_col, "_doc"), "_doc", text_col)
-    shared = saved(documents.select("_doc", F.posexplode(_shingles("hashes")).alias("at", "shingle"))
-                   .join(listed, "shingle").groupBy("_doc", "length").agg(F.collect_set("at").alias("begins")),
+    docs = docs.withColumnRenamed(id_col, "_doc")
+    places = (_word_hashes(docs, "_doc", text_col).select("_doc", F.posexplode(_shingles("hashes")).alias("at", "shingle"))
+              .join(listed, "shingle").groupBy("_doc", "_row", "length", "least")
+              .agg(F.array_sort(F.collect_set("at")).alias("places")))
+    # From a window's first place on, enough others must follow within its length.
+    begins = F.filter("places", lambda at, i: F.get("places", i + F.col("least") - 1) <= at + F.col("length") - SHINGLE)
+    shared = saved(places.select("_doc", "_row", "length", begins.alias("begins")).where(F.size("begins") > 0),
                    "window-begins")
     last = F.greatest(F.lit(0), F.size("hashes") - F.col("length"))
     begins = F.array_distinct(F.transform("begins", lambda at: F.least(at, last)))
-    windows = (documents.join(shared, "_doc")
-               .select("_doc", "length", "hashes", F.explode(begins).alias("word"))
-               .select("_doc", "length", "word", F.slice("hashes", F.col("word") + 1, F.col("length")).alias("window"))
-               .select("_doc", "length", "word", "window", _fingerprint("window").alias("mark")))
-
-    def keys(table: DataFrame, fingerprint: str, changes: list[int]) -> DataFrame:
-        value = F.expr(f"shiftright({fingerprint}, {BLOCK_BITS} * block) & {(1 << BLOCK_BITS) - 1}")
-        return table.withColumn("block", F.explode(F.array(*map(F.lit, range(4))))).withColumn(
-            "value", F.explode(F.transform(F.array(*(F.lit(c).cast("long") for c in changes)), value.bitwiseXOR)))
-
-    near = (keys(windows, "mark", [0]).join(keys(items, "fingerprint", CHANGES), ["length", "block", "value"])
-            .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-            .select("_doc", "_item", "word", _shingles("window").alias("found"), "shingles"))
+    found = _word_hashes(docs.join(shared.select("_doc").distinct(), "_doc", "left_semi"), "_doc", text_col)
+    near = (found.join(shared, "_doc")
+            .select("_doc", "_row", "length", "hashes", F.explode(begins).alias("word"))
+            .select("_doc", "_row", "word", F.slice("hashes", F.col("word") + 1, F.col("length")).alias("window"))
+            .join(items, "_row").select("_doc", "_item", "word", _shingles("window").alias("found"), "shingles"))
     bags = near.select("_doc", "_item", "word", _numbered("found").alias("found"), _numbered("shingles").alias("shingles"))
     measured = bags.select("_doc", "_item", "word", (
         F.size(F.array_intersect("found", "shingles")) / F.size(F.array_union("found", "shingles"))).alias("similarity"))

@@ -49,14 +49,15 @@ def test_all_similar_windows_are_found(spark):
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == want and len(got) == len(want)
 
 
-def test_fingerprints_within_the_radius_share_a_listed_block():
-    rng = random.Random(5)
-    for _ in range(200):
-        a = rng.getrandbits(64)
-        b = a
-        for bit in rng.sample(range(64), dc.RADIUS):
-            b ^= 1 << bit
-        assert any(((a ^ b) >> shift & 0xFFFF) in dc.CHANGES for shift in (0, 16, 32, 48))
+def test_passages_just_above_the_threshold_are_found(spark):
+    rng = random.Random(5)                               # made-up items, each leaked with other last words
+    items = {i: [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(30, 80))] for i in range(300)}
+    leaks = {i: own[:-((len(own) - 4) // 9)] + [f"v{rng.randrange(10**6)}" for _ in range((len(own) - 4) // 9)]
+             for i, own in items.items()}
+    assert all(0.8 <= similarity(leaks[i], own) < 0.9 for i, own in items.items())
+    docs = spark.createDataFrame([(i, " ".join(["before", *w, "after"])) for i, w in leaks.items()], "doc_id int, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.leaked_items(docs, table).collect()} == {(i, i) for i in items}
 
 
 def test_no_python_in_the_plan(spark):
