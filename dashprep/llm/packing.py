@@ -29,7 +29,6 @@ from dashprep.llm.text import read_columns, text_or_empty, word_hashes
 WINDOW = 2048
 END_ID = 1
 SHARD_BYTES = 8 << 20
-QUERY_TERMS = 24            # of a seed, by weight
 K1, B = 1.2, 0.75           # BM25's usual constants
 CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 
@@ -122,17 +121,14 @@ class LexicalIndex:
         weight = np.log1p((self.n - df + 0.5) / (df + 0.5))[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[row]))
         weight[df[term] == 1] = 0                        # no other document has the word
         self.row_start = np.searchsorted(row, np.arange(self.n + 1))
-        self.terms, self.weights = term, weight
+        self.terms = term
         order = np.argsort(term, kind="stable")
         self.post_rows, self.post_weights = row[order], weight[order]
         self.post_start = np.concatenate([[0], np.cumsum(df)])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share weighty words with the seed, best first."""
-        own = slice(self.row_start[seed], self.row_start[seed + 1])
-        terms, weights = self.terms[own], self.weights[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weights, QUERY_TERMS)[:QUERY_TERMS]]
+        """Unused documents that share words with the seed, best first; all of its words count."""
+        terms = self.terms[self.row_start[seed]:self.row_start[seed + 1]]
         spans = [slice(self.post_start[t], self.post_start[t + 1]) for t in terms]
         if not spans:
             return np.zeros(0, np.int64)

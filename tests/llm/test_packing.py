@@ -64,5 +64,12 @@ def test_neighbours_share_rare_words():
     assert packing.packing_order(index, [3, 3, 3, 2, 2], 10) == [0, 2, 1, 3, 4]
 
 
+def test_all_words_of_a_seed_count():
+    rare, shared = [f"rare{i}" for i in range(40)], [f"shared{i}" for i in range(40)]
+    index = packing.LexicalIndex(pa.array([" ".join(rare + shared), " ".join(rare), " ".join(shared), " ".join(shared[:20])]))
+    unused = pa.array([False, False, True, True]).to_numpy(zero_copy_only=False)
+    assert index.neighbours(0, unused).tolist() == [2, 3]
+
+
 def test_empty_table(spark, path):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id int, text string"), path).count() == 0
