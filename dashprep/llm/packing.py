@@ -1,10 +1,10 @@
 """Pack tokenized documents into training sequences of related text.
 
-Documents are dealt into shards of bounded size.  Each shard has a BM25 index
-of its words.  A seed document fills a window of tokens, then its best unused
-neighbours follow until the window is full; the document that is cut at the
-end of a window is the seed of the next.  Only the last window of a shard can
-have padding.
+Each document's best BM25 neighbour is looked up in the whole corpus, and
+related documents are placed in the same shard of bounded size.  There a seed
+document fills a window of tokens, then its best unused neighbours follow
+until the window is full; the document that is cut at the end of a window is
+the seed of the next.  Only the last window of a shard can have padding.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +23,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from dashprep.llm.text import read_columns, text_or_empty, word_hashes
+from dashprep.llm.related import Corpus, best_neighbours, place_together, postings
+from dashprep.llm.text import read_columns, text_or_empty
 
 WINDOW = 2048
 END_ID = 1
 SHARD_BYTES = 8 << 20
-K1, B = 1.2, 0.75           # BM25's usual constants
+BROADCAST_KEYS = 2_000_000  # documents whose shards are sent to every task
 CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 
 # White space that is more than one space before a word: the tokenizer must see it as a whole.
@@ -107,19 +107,14 @@ def _encoder(tokenizer: str) -> Encoder:
 
 
 class LexicalIndex:
-    """BM25 postings of a shard's documents."""
+    """BM25 postings of a shard's documents, weighted by the whole corpus if one is given."""
 
-    def __init__(self, texts: pa.Array):
-        hashes, first = word_hashes(texts)
+    def __init__(self, texts: pa.Array, corpus: Corpus | None = None):
+        words, row, term, tf, length = postings(texts)
         self.n = len(texts)
-        row = np.repeat(np.arange(self.n), np.diff(first))
-        term, terms = pd.factorize(hashes)
-        pairs, tf = np.unique(row * max(1, len(terms)) + term, return_counts=True)
-        row, term = np.divmod(pairs, max(1, len(terms)))
-        df = np.bincount(term, minlength=len(terms))
-        length = np.diff(first) / max(1.0, np.diff(first).mean() if self.n else 1.0)
-        weight = np.log1p((self.n - df + 0.5) / (df + 0.5))[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[row]))
-        weight[df[term] == 1] = 0                        # no other document has the word
+        df = np.bincount(term, minlength=len(words))
+        corpus = corpus or Corpus(self.n, length.mean() if self.n else 1.0, words, df)
+        weight = corpus.weights(words, term, tf, length[row])
         self.row_start = np.searchsorted(row, np.arange(self.n + 1))
         self.terms = term
         order = np.argsort(term, kind="stable")
@@ -177,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     size = source.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     n_shards = -(-size // SHARD_BYTES) or 1
 
-    def pack(table: pa.Table) -> pa.Table:
+    def pack(table: pa.Table, corpus: Corpus | None = None) -> pa.Table:
         encode = _encoder(shared.value)
         table = table.sort_by([(id_col, "ascending")])
         texts = pa.concat_arrays(table["text"].chunks)
@@ -186,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         first = first + np.arange(len(first))
         lengths = np.diff(first)
         rows, starts, places, at = [], [], [], 0
-        for row in packing_order(LexicalIndex(texts), lengths, window):
+        for row in packing_order(LexicalIndex(texts, corpus), lengths, window):
             start = 0
             while start < lengths[row]:
                 rows.append(row)
@@ -205,10 +200,26 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             "offset": pa.array(places[:-1] % window)})
 
     id_type = source.schema[0].dataType.simpleString()
-    shard = F.pmod(F.xxhash64(id_col, F.crc32(F.col("text").cast("binary"))), F.lit(n_shards)).alias("shard")
-    return source.select("*", shard).groupBy("shard").applyInArrow(
-        pack, f"`{id_col}` {id_type}, start bigint, ids array<int>, ids_crc32 bigint, doc_tokens bigint, "
+    schema = (f"`{id_col}` {id_type}, start bigint, ids array<int>, ids_crc32 bigint, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")
+    if n_shards == 1:
+        return source.withColumn("shard", F.lit(0).cast("long")).groupBy("shard").applyInArrow(lambda t: pack(t), schema)
+
+    key = F.xxhash64(id_col, F.crc32(F.col("text").cast("binary"))).alias("key")
+    best, counts, documents, mean = best_neighbours(source.select(key, "text"))
+    shards = place_together(best, n_shards, SHARD_BYTES // 8)
+    if shards.count() <= BROADCAST_KEYS:
+        shards = F.broadcast(shards)
+    placed = source.select("*", key).join(shards, "key").drop("key")
+
+    def different_words(table: pa.Table) -> pa.Table:
+        words = postings(pa.concat_arrays(table["text"].chunks))[0]
+        return pa.table({"shard": pa.array(np.full(len(words), table["shard"][0].as_py())), "word": pa.array(words)})
+
+    words = placed.groupBy("shard").applyInArrow(different_words, "shard bigint, word bigint").join(counts, "word")
+    return placed.groupBy("shard").cogroup(words.groupBy("shard")).applyInArrow(
+        lambda table, known: pack(table, Corpus(documents, mean, known["word"].to_numpy(), known["holders"].to_numpy())),
+        schema)
 
 
 def default_tokenizer() -> str:

@@ -4,11 +4,12 @@ import random
 import struct
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from dashprep.llm import packing
+from dashprep.llm import packing, related
 
 TEXTS = [None, "", " ", "one", "a  b", "a b ", "line\n next\n\n  x\t y", "it's 12,5 €!", "ñandú  ", "x" * 30_000,
          "<|endoftext|> is text", " lead", "\n a \n", "a   b", "tab \t end"]
@@ -71,5 +72,32 @@ def test_all_words_of_a_seed_count():
     assert index.neighbours(0, unused).tolist() == [2, 3]
 
 
+def test_related_documents_share_sequences_in_a_large_corpus(spark, path, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
+    rng = random.Random(3)
+    common = [f"common{i}" for i in range(50)]
+    rows = [(i, " ".join(rng.choices(common, k=60) + [f"topic{i % 200}x{j}" for j in range(12)])) for i in range(400)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id int, text string"), path, window=2048).collect()
+    shard = {p.doc_id: p.sequence_id >> 32 for p in packed}
+    assert len(shard) == 400 and len(set(shard.values())) > 5
+    assert all(shard[i] == shard[i + 200] for i in range(200))
+
+
+def test_best_matches_are_those_of_all_pairs():
+    rng = random.Random(4)
+    vocabulary, shares = [f"w{i}" for i in range(300)], [1 / (i + 1) for i in range(300)]
+    texts = [" ".join(rng.choices(vocabulary, shares, k=rng.randint(1, 60))) for _ in range(90)]
+    words, row, term, tf, length = related.postings(pa.array(texts))
+    corpus = related.Corpus(90, length.mean(), words, np.bincount(term))
+    weight = corpus.weights(words, term, tf, length[row])
+    table = np.zeros((90, len(words)))
+    table[row, term] = weight
+    want = (table > 0).astype(float) @ table.T
+    np.fill_diagonal(want, 0)
+    keys = np.arange(90)
+    score, other = related.best_matches(keys, words, row, term, keys, words, row, term, weight)
+    assert np.allclose(score, want.max(axis=1), rtol=1e-4) and np.allclose(want[keys, other], score, rtol=1e-4)
+
+
 def test_empty_table(spark, path):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id int, text string"), path).count() == 0
