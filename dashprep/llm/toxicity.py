@@ -23,7 +23,7 @@ from dashprep.llm.text import _LOWER, _SPACE, blocks, mix, read_columns, text_by
 
 LENGTHS = (4, 6)            # characters of an n-gram
 BUCKETS = 1 << 18
-SAMPLE_ROWS = 20_000        # labelled texts that the regression is fitted on, on average
+SAMPLE_ROWS = 4_000         # labelled texts that the regression is fitted on, on average
 PER_CHARACTERS, EXTRA_CHARACTERS = 600, 200
 ERRORS = 2                  # standard errors by which a ratio is brought nearer to 0
 EPOCHS, BATCH, RATE, DECAY = 10, 64, 0.01, 0.02
@@ -112,12 +112,10 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     return np.sign(ratio) * np.maximum(0, np.abs(ratio) - ERRORS * np.sqrt((1 / held).sum(axis=0)))
 
 
-def fit(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, toxic: np.ndarray, ratios: np.ndarray) -> ToxicityModel:
-    """Logistic regression on the values of the buckets that each text holds, sorted by text."""
+def fit(first: np.ndarray, bucket: np.ndarray, value: np.ndarray, toxic: np.ndarray, ratios: np.ndarray) -> ToxicityModel:
+    """Logistic regression on the values of the buckets that each text holds; ``first`` tells where each text begins."""
     rng = np.random.default_rng(0)
     share = (toxic.sum() + 1) / (len(toxic) + 2)
-    first = np.searchsorted(row, np.arange(len(toxic) + 1))
-    value = value * ratios[bucket]
     start = 0.3                                          # close to plain naive Bayes
     weights = np.append(np.full(BUCKETS, start), np.log(share / (1 - share)))
     mean, square, step = np.zeros_like(weights), np.zeros_like(weights), 0
@@ -128,9 +126,10 @@ def fit(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, toxic: np.ndarra
             sizes = first[rows + 1] - first[rows]
             owner = np.repeat(np.arange(len(rows)), sizes)
             at = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] + first[rows][owner]
-            score = np.bincount(owner, weights[bucket[at]] * value[at], len(rows)) + weights[-1]
+            held, scaled = bucket[at], value[at] * ratios[bucket[at]]
+            score = np.bincount(owner, weights[held] * scaled, len(rows)) + weights[-1]
             error = (_probability(score) - toxic[rows]) / len(rows)
-            gradient = np.append(np.bincount(bucket[at], error[owner] * value[at], BUCKETS)
+            gradient = np.append(np.bincount(held, error[owner] * scaled, BUCKETS)
                                  + DECAY / len(toxic) * (weights[:-1] - start), error.sum())
             mean = 0.9 * mean + 0.1 * gradient           # Adam
             square = 0.999 * square + 0.001 * gradient * gradient
@@ -169,11 +168,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     n = labels.where(F.col(label_col).isin(0, 1)).count()
     sampled = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(1, n)))
     sample = labelled(sampled).mapInArrow(features, "toxic int, buckets array<int>, values array<float>").toArrow()
-    sample = sample.combine_chunks()
-    toxic = sample["toxic"].to_numpy()
-    sizes = np.diff(np.concatenate([[0], np.cumsum([len(x) for x in sample["buckets"]])])).astype(np.int64)
-    flat = [np.concatenate([c.flatten().to_numpy() for c in sample[name].chunks] or [np.zeros(0)]) for name in ("buckets", "values")]
-    return fit(np.repeat(np.arange(len(toxic)), sizes), flat[0].astype(np.int64), flat[1].astype(float), toxic, ratios)
+    buckets, values = (pa.concat_arrays(sample[name].chunks) if sample.num_rows else pa.array([], sample[name].type)
+                       for name in ("buckets", "values"))
+    return fit(buckets.offsets.to_numpy().astype(np.int64), buckets.values.to_numpy(), values.values.to_numpy(),
+               sample["toxic"].to_numpy(), ratios)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
