@@ -24,6 +24,7 @@ from dashprep.llm.text import _LOWER, _SPACE, blocks, mix, read_columns, text_by
 LENGTHS = (4, 6)            # characters of an n-gram
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 4_000         # labelled texts that the regression is fitted on, on average
+BROADCAST_LABELS = 5_000_000  # labels sent to every task; more are joined by a shuffle
 PER_CHARACTERS, EXTRA_CHARACTERS = 600, 200
 ERRORS = 2                  # standard errors by which a ratio is brought nearer to 0
 EPOCHS, BATCH, RATE, DECAY = 10, 64, 0.01, 0.02
@@ -145,10 +146,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     about ``sample_rows`` of them, chosen by a hash of their ids.  Without any
     labelled document, every text scores one half.
     """
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where(
+        F.col("id").isNotNull() & F.col("toxic").isin(0, 1))
+    n = marks.count()
+
     def labelled(keep) -> DataFrame:
         texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-        marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-        return texts.where(keep).join(marks.where(keep & F.col("toxic").isin(0, 1)), "id").select("toxic", "text")
+        wanted = marks.where(keep)
+        return texts.where(keep).join(F.broadcast(wanted) if n <= BROADCAST_LABELS else wanted, "id").select("toxic", "text")
 
     ratios = log_count_ratios(labelled(F.lit(True)))
     shared = docs.sparkSession.sparkContext.broadcast(ratios != 0)
@@ -165,7 +170,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 [batch.column(0), pa.ListArray.from_arrays(cuts, pa.array(bucket, pa.int32())),
                  pa.ListArray.from_arrays(cuts, pa.array(values, pa.float32()))], ["toxic", "buckets", "values"])
 
-    n = labels.where(F.col(label_col).isin(0, 1)).count()
     sampled = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(1, n)))
     sample = labelled(sampled).mapInArrow(features, "toxic int, buckets array<int>, values array<float>").toArrow()
     buckets, values = (pa.concat_arrays(sample[name].chunks) if sample.num_rows else pa.array([], sample[name].type)
