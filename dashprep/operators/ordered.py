@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dashprep.session import materialize
+
 
 def period_grid(df: DataFrame, by: Sequence[str], period: str, step: str,
                 lo: Column | None = None, hi: Column | None = None) -> DataFrame:
@@ -189,3 +191,21 @@ def neighbor_values(df: DataFrame, by: Sequence[str], order_cols: Sequence[str],
     out = joined.withColumns({prefix + c: F.when(F.col("__edge"), F.col(f"__near.{c}"))
                               .otherwise(F.col(prefix + c)) for c in cols})
     return out.drop(*[c for c in out.columns if c.startswith("__")])
+
+
+def smaller_counts(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
+    """For each row, how many rows have a strictly smaller value.
+
+    ``cols`` maps new columns to value columns; null values get null.  Equal
+    values are counted first, then ranges of values are added up in order, so
+    no task sees all rows.  ``df`` is read once for each column.
+    """
+    for out, value in cols.items():
+        counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("times"))
+        # Written, so that the ranges stay the same in both passes over them.
+        ranged = materialize(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+        before = running_agg(ranged, [], [F.col("value")], {"before": F.col("times")}, F.col("part"), inclusive=False,
+                             keys_not_null=True)
+        before = before.select(F.col("value").alias(value), F.coalesce("before", F.lit(0)).alias(out))
+        df = df.join(before, value, "left")
+    return df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dashprep.functions.text import norm_category
 from dashprep.functions.timecols import hour_start
+from dashprep.operators.asof import interpolate
 from dashprep.operators.clean import deduplicate, nan_to_null
 from dashprep.operators.summarize import correlation_matrix, melt_table
 from dashprep.plans.common import SQL_CURRENT_TRIPS, current_trips
@@ -37,6 +38,25 @@ def weather_latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_weather(TableSet(spark, base_dir).weather_hourly)
 
 
+def fill_weather(weather: DataFrame) -> DataFrame:
+    """One row per full hour between the first and the last observation:
+    missing measures interpolated, the last known condition carried on."""
+    seen = latest_weather(weather)
+    first, last = F.min("obs_at"), F.max("obs_at")
+    up = F.when(hour_start(first) == first, first).otherwise(hour_start(first) + F.expr("INTERVAL 1 HOUR"))
+    hours = seen.agg(up.alias("lo"), hour_start(last).alias("hi")).where("lo <= hi").select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("obs_at"))
+    filled = interpolate(hours, seen, "obs_at", MEASURES, ["condition"])
+    observed = seen.select("obs_at", F.lit(True).alias("observed"))
+    return filled.join(observed, "obs_at", "left").select(
+        F.col("obs_at").alias("hour_start"), F.coalesce("observed", F.lit(False)).alias("was_observed"), *MEASURES, "condition")
+
+
+def weather_gap_filling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete hourly weather series for charts and forecasts."""
+    return fill_weather(TableSet(spark, base_dir).weather_hourly)
+
+
 def _hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
     dep = (current_trips(t.trips).groupBy(hour_start("started_at").alias("obs_at"))
@@ -102,3 +122,23 @@ WEATHER_MEASURE_CORRELATION_SQL = f"WITH {_DEMAND} " + " UNION ALL ".join(
               FROM (SELECT *, {a} IS NOT NULL AND isfinite(CAST({a} AS DOUBLE)) AND {b} IS NOT NULL
                               AND isfinite(CAST({b} AS DOUBLE)) AS ok FROM hd))"""
     for a, b in _PAIRS)
+
+
+def _interpolated_sql(measure: str) -> str:
+    """One measure on the line between its nearest present neighbours."""
+    return f"""
+(SELECT CASE WHEN a.obs_at = b.obs_at THEN a.v
+             ELSE a.v + (b.v - a.v) * epoch_us(h.hour_start - a.obs_at) / epoch_us(b.obs_at - a.obs_at) END
+ FROM (SELECT obs_at, {measure} AS v FROM lw WHERE {measure} IS NOT NULL AND obs_at <= h.hour_start
+       ORDER BY obs_at DESC LIMIT 1) a,
+      (SELECT obs_at, {measure} AS v FROM lw WHERE {measure} IS NOT NULL AND obs_at >= h.hour_start
+       ORDER BY obs_at LIMIT 1) b) AS {measure}"""
+
+
+WEATHER_GAP_FILLING_SQL = f"""
+WITH {_LATEST},
+     h AS (SELECT unnest(generate_series(min(obs_at), max(obs_at), INTERVAL 1 HOUR)) AS hour_start FROM lw)
+SELECT hour_start, hour_start IN (SELECT obs_at FROM lw) AS was_observed, {", ".join(map(_interpolated_sql, MEASURES))},
+       (SELECT condition FROM lw WHERE condition IS NOT NULL AND obs_at <= h.hour_start
+        ORDER BY obs_at DESC LIMIT 1) AS condition
+FROM h"""
