@@ -165,6 +165,29 @@ def filter_choices(spark: SparkSession, base_dir: str) -> DataFrame:
     ], 10)
 
 
+def demand_anomalies(trips: DataFrame, stations: DataFrame, weeks: int = 8) -> DataFrame:
+    """How unusual each day's departures were per start district.
+
+    A day is compared with the same weekday of the ``weeks`` weeks before,
+    days without trips included; earlier days have no usual value.
+    """
+    daily = with_station_district(current_trips(trips), stations).select("district", F.to_date("started_at").alias("day"))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    series = resample(daily, "day", "1 day", [], by=["district"], count_col="n_departures", lo=F.lit(first), hi=F.lit(last))
+    earlier = Window.partitionBy("district", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    full = F.date_diff("day", F.lit(first)) >= 7 * weeks
+    usual, spread = F.avg("n_departures").over(earlier), F.stddev_samp("n_departures").over(earlier)
+    scored = series.withColumns({"usual": F.when(full, usual), "spread": F.when(full, spread)})
+    return scored.select("district", "day", "n_departures", "usual", "spread", F.try_divide(
+        F.col("n_departures") - F.col("usual"), F.nullif(F.col("spread"), F.lit(0.0))).alias("score"))
+
+
+def daily_demand_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily departures per start district with a score of how unusual they were."""
+    t = TableSet(spark, base_dir)
+    return demand_anomalies(t.trips, t.stations)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _CUR = SQL_CURRENT_TRIPS
@@ -274,3 +297,18 @@ WITH {_CUR}, {_SD},
      c AS (SELECT field, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2),
      r AS (SELECT *, row_number() OVER (PARTITION BY field ORDER BY n DESC, value) AS rank FROM c)
 SELECT field, CAST(rank AS INT) AS rank, value, n FROM r WHERE rank <= 10"""
+
+
+DAILY_DEMAND_ANOMALIES_SQL = f"""
+WITH {SQL_CURRENT_TRIPS}, {SQL_STATION_DISTRICTS},
+     v AS (SELECT sd.district, CAST(started_at AS DATE) AS day FROM cur LEFT JOIN sd ON sd.station_id = cur.start_station_id),
+     b AS (SELECT min(day) AS lo, max(day) AS hi FROM v),
+     g AS (SELECT d.district, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS day
+           FROM (SELECT DISTINCT district FROM v) d, b),
+     n AS (SELECT district, day, count(*) AS n FROM v GROUP BY 1, 2),
+     s AS (SELECT g.district, g.day, coalesce(n.n, 0) AS n FROM g
+           LEFT JOIN n ON n.district IS NOT DISTINCT FROM g.district AND n.day = g.day),
+     u AS (SELECT s.district, s.day, s.n, avg(p.n) AS usual, stddev_samp(p.n) AS spread
+           FROM s LEFT JOIN s p ON p.district IS NOT DISTINCT FROM s.district AND s.day - p.day IN (7, 14, 21, 28, 35, 42, 49, 56)
+                AND s.day - (SELECT lo FROM b) >= 56 GROUP BY 1, 2, 3)
+SELECT district, day, n AS n_departures, usual, spread, (n - usual) / nullif(spread, 0) AS score FROM u"""
