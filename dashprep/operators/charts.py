@@ -92,7 +92,7 @@ def density_grid(df: DataFrame, x: str, y: str, x_bins: tuple[float, float, floa
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str], exact: bool = False,
               accuracy: int = 10000) -> DataFrame:
-    """Box-plot statistics per group.
+    """Box-plot statistics per group over its finite values.
 
     Quartiles are exact (linear interpolation at ``p (n - 1)``, by
     ``exact_quantiles``) or approximate (``percentile_approx``, rank error
@@ -101,9 +101,9 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], exact: bool = False,
     are the values beyond.  Two aggregate passes: quartiles, then whiskers
     over the rows with their group's quartiles joined in.
     """
-    v = F.col(col).cast("double")
+    v = F.when(is_finite(col), F.col(col).cast("double"))
     if exact:
-        quart = exact_quantiles(df, col, list(by), [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+        quart = exact_quantiles(df.withColumn(col, v), col, list(by), [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     else:
         qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
         quart = (df.groupBy(*by).agg(F.count(v).alias("n"), qs.alias("__qs"))
@@ -171,11 +171,11 @@ def scatter_sample(df: DataFrame, key: str, n: int, seed: int | str) -> DataFram
 def trendline(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares slope and intercept of ``y`` on ``x`` and R squared.
 
-    Rows need both values.  slope and intercept are null below two rows or
+    Rows need two finite values.  slope and intercept are null below two rows or
     when x is constant; r2 also when y is constant.
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-    both = xs.isNotNull() & ys.isNotNull()
+    both = is_finite(x) & is_finite(y)
     xv, yv = F.when(both, xs), F.when(both, ys)
     g = df.groupBy(*by).agg(
         F.count(xv).alias("n"), F.covar_pop(xv, yv).alias("__cxy"), F.var_pop(xv).alias("__vx"),

@@ -3,15 +3,17 @@ de-duplication, text cleaning, calendar parts, binning and flattening."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType, StructField, StructType
 
 from dashprep.functions.text import clean_label
 from dashprep.functions.timecols import wall_clock
 from dashprep.operators.combine import lookup_join
+from dashprep.session import written
 
 
 def _col(c) -> Column:
@@ -93,7 +95,8 @@ def handle_missing(df: DataFrame, cols: Sequence[str], how: str, value=None,
     if how == "value":
         return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
     if how == "group_mean":
-        means = df.groupBy(*by).agg(*[F.avg(c).alias(f"__mean_{c}") for c in cols])
+        # Written first: the planner then sees how small the means are and leaves the rows where they are.
+        means = written(df.groupBy(*by).agg(*[F.avg(c).alias(f"__mean_{c}") for c in cols]), "group-means")
         joined = lookup_join(df, means, list(by), how="left")
         filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in cols})
         return filled.drop(*[f"__mean_{c}" for c in cols])
@@ -153,6 +156,24 @@ def bin_values(df: DataFrame, col: str, edges: Sequence[float], labels: Sequence
     return df.withColumn(out, expr.otherwise(F.lit(None).cast("string")))
 
 
+def _strict_json(text: Column, schema: DataType) -> Column:
+    """The value of JSON text, or null if anything but white space surrounds it.
+
+    The parser ignores what follows the first value.  So the text is put into
+    an array, before an object with a random name that the text cannot hold:
+    if the array has these two entries, the text was one whole value.
+    """
+    options = {"allowSingleQuotes": "false"}
+    if not isinstance(schema, StructType):
+        values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), options)
+        return F.when(F.size(values) == 1, values[0])
+    end = f"end_{uuid.uuid4().hex}"
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{end}": true}}]')),
+                          ArrayType(StructType([*schema.fields, StructField(end, BooleanType())])), options)
+    value = F.struct(*[entries[0][f.name].alias(f.name) for f in schema.fields])
+    return F.when((F.size(entries) == 2) & entries[1][end], value)
+
+
 def flatten_column(df: DataFrame, col: str, json_schema: StructType | str | None = None,
                    fields: Mapping[str, str] | None = None, explode: bool = False,
                    prefix: str = "") -> DataFrame:
@@ -166,9 +187,7 @@ def flatten_column(df: DataFrame, col: str, json_schema: StructType | str | None
     c = F.col(col)
     if json_schema is not None:
         schema = DataType.fromDDL(json_schema) if isinstance(json_schema, str) else json_schema
-        # Inside an array, the parser also refuses text after the value.
-        values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-        c = F.when(F.size(values) == 1, values[0])
+        c = _strict_json(c, schema)
     if explode:
         return df.select("*", F.posexplode_outer(c).alias(f"{prefix}pos", f"{prefix}value"))
     parsed = df.withColumn("__parsed", c)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from dashprep.session import materialize
 
 
+BLOCK_ROWS = 100_000        # rows of a group that one task rolls over
+
+
 def period_grid(df: DataFrame, by: Sequence[str], period: str, step: str,
                 lo: Column | None = None, hi: Column | None = None) -> DataFrame:
     """Every period from each group's first to its last ``period`` value.
@@ -57,13 +60,24 @@ def resample(df: DataFrame, period: str, step: str, metrics: Sequence[Column],
 
 def rolling_stats(df: DataFrame, col: str, by: Sequence[str], order_by: Sequence[str | Column],
                   n: int | None = None, sum_col: str = "rolling_sum",
-                  mean_col: str = "rolling_mean") -> DataFrame:
+                  mean_col: str = "rolling_mean", chunk: Column | None = None) -> DataFrame:
     """Sum and mean over the last ``n`` rows (partial frames at the start),
     or over all earlier rows when ``n`` is None.
 
-    Meant for series that are already one row per period (see
-    ``resample``), so a window partition holds one group's periods.
+    A series of one row per period (see ``resample``) fits one task.  For
+    others pass a ``chunk`` that does not decrease along the order: rows are
+    then numbered across chunks and dealt into blocks, each with the few rows
+    before it, so that a frequent group is spread over many tasks.
     """
+    if n is not None and chunk is not None:
+        size = max(BLOCK_ROWS, n)
+        d = running_sum(df, by, [F.col(c) if isinstance(c, str) else c for c in order_by], {"row_": F.lit(1)}, chunk)
+        d = d.withColumns({"block_": F.floor((F.col("row_") - 1) / size), "extra_": F.lit(False)})
+        ahead = d.where((F.col("row_") - 1) % size >= size - n + 1).withColumns(
+            {"block_": F.col("block_") + 1, "extra_": F.lit(True)})
+        w = Window.partitionBy(*by, "block_").orderBy("row_").rowsBetween(-(n - 1), Window.currentRow)
+        out = d.unionByName(ahead).withColumns({sum_col: F.sum(col).over(w), mean_col: F.avg(col).over(w)})
+        return out.where(~F.col("extra_")).drop("row_", "block_", "extra_")
     start = Window.unboundedPreceding if n is None else -(n - 1)
     w = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(start, Window.currentRow)
     return df.withColumns({sum_col: F.sum(col).over(w), mean_col: F.avg(col).over(w)})
@@ -209,3 +223,17 @@ def smaller_counts(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
         before = before.select(F.col("value").alias(value), F.coalesce("before", F.lit(0)).alias(out))
         df = df.join(before, value, "left")
     return df
+
+
+def row_positions(df: DataFrame, order_by: Sequence[Column], out: str) -> DataFrame:
+    """Number all rows from 0 under a total order.
+
+    Rows are sorted by range over all tasks and numbered inside each one; the
+    number of rows before each task gives their positions.
+    """
+    ordered = materialize(df.orderBy(*order_by).withColumn("__id", F.monotonically_increasing_id()))
+    task, row = F.shiftright("__id", 33), F.col("__id").bitwiseAND((1 << 33) - 1)
+    before = (ordered.groupBy(task.alias("__task")).agg(F.count(F.lit(1)).alias("__n"))
+              .select("__task", (F.sum("__n").over(Window.orderBy("__task")) - F.col("__n")).alias("__before")))
+    return (ordered.withColumn("__task", task).join(before, "__task").withColumn(out, F.col("__before") + row)
+            .drop("__id", "__task", "__before"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashprep.functions.timecols import wall_clock
-from dashprep.operators.combine import concat_tables, lookup_join
-from dashprep.operators.ordered import top_n
-from dashprep.session import materialize
+from dashprep.operators.combine import concat_tables
+from dashprep.operators.ordered import row_positions, top_n
+
+NEAR_ROWS = 10_000          # rows from the start within which a page needs no full sort
 
 
 def filter_options(fields: Sequence[tuple[str, DataFrame, Column]], limit: int) -> DataFrame:
@@ -72,18 +73,15 @@ def sort_page(df: DataFrame, order_by: Sequence[Column], page: int, size: int,
               row_col: str = "page_row") -> DataFrame:
     """Zero-based page ``page`` of ``size`` rows under a total order.
 
-    Rows are sorted by range over all tasks and numbered inside each one;
-    the rows before each task give their positions, so every page costs the
-    same.  ``order_by`` must end with a unique key so that pages neither
-    overlap nor skip rows.
+    ``order_by`` must end with a unique key so that pages neither overlap nor
+    skip rows.  Pages near the start come from a bounded sort, in which each
+    task keeps only the rows up to the page's end.  For later pages all rows
+    are sorted by range over all tasks and numbered, so they cost the same.
     """
     first = page * size
-    ordered = materialize(df.orderBy(*order_by).withColumn("__id", F.monotonically_increasing_id()))
-    task, row = F.shiftright("__id", 33), F.col("__id").bitwiseAND((1 << 33) - 1)
-    before = (ordered.groupBy(task.alias("__task")).agg(F.count(F.lit(1)).alias("__n"))
-              .select("__task", (F.sum("__n").over(Window.orderBy("__task")) - F.col("__n")).alias("__before")))
-    placed = (lookup_join(ordered.withColumn("__task", task), before, ["__task"], how="inner", null_safe=False)
-              .withColumn("__pos", F.col("__before") + row))
-    return (placed.where(F.col("__pos").between(first, first + size - 1))
-                  .withColumn(row_col, (F.col("__pos") - first).cast("int"))
-                  .drop("__pos", "__id", "__task", "__before"))
+    if first + size <= NEAR_ROWS:
+        top = df.orderBy(*order_by).limit(first + size)
+        placed = top.withColumn(row_col, F.row_number().over(Window.orderBy(*order_by)) - 1 - first)
+        return placed.where(F.col(row_col) >= 0)
+    placed = row_positions(df, order_by, "__pos").where(F.col("__pos").between(first, first + size - 1))
+    return placed.withColumn(row_col, (F.col("__pos") - first).cast("int")).drop("__pos")

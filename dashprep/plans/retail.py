@@ -15,10 +15,11 @@ from dashprep.functions.timecols import hour_start, month_start
 from dashprep.operators.charts import (box_stats, category_shares, density_grid, histogram,
                                        scatter_sample, trendline)
 from dashprep.operators.clean import (bin_values, date_parts, deduplicate, derive_columns,
-                                      filter_rows, flatten_column)
-from dashprep.operators.combine import concat_tables, join_tables
+                                      filter_rows, flatten_column, is_finite)
+from dashprep.operators.combine import concat_tables, join_tables, lookup_join
 from dashprep.operators.ordered import period_change, resample, rolling_stats, top_n
 from dashprep.operators.panels import filter_options, kpi_summary, sort_page
+from dashprep.operators.quantiles import exact_quantiles
 from dashprep.operators.summarize import (correlation_matrix, describe_columns, group_summary,
                                           melt_table, pivot_table, subtotals, value_counts)
 from dashprep.session import fresh_folder
@@ -163,7 +164,7 @@ def rolling_user_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's mean event value over their last seven events."""
     ev = TableSet(spark, base_dir).events.select("user_id", "event_id", "ts", "value")
     return rolling_stats(ev, "value", ["user_id"], [F.col("ts"), F.col("event_id")], 7,
-                         "sum_7", "mean_7")
+                         "sum_7", "mean_7", chunk=F.to_date("ts"))
 
 
 def monthly_status_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,8 +245,27 @@ def order_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return sort_page(o, [F.col("o_totalprice").desc_nulls_last(), F.col("o_orderkey")], 2, 20)
 
 
+def exact_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median line-item price per return flag, order price per status and event value per type."""
+    t = TableSet(spark, base_dir)
+    values = concat_tables([
+        table.select(F.lit(measure).alias("measure"), F.col(group).alias("group_value"),
+                     F.when(is_finite(measure), F.col(measure).cast("double")).alias("value"))
+        for table, measure, group in ((t.lineitem, "l_extendedprice", "l_returnflag"),
+                                      (t.orders, "o_totalprice", "o_orderstatus"), (t.events, "value", "event_type"))])
+    groups = values.groupBy("measure", "group_value").agg(F.count("value").alias("n"))
+    medians = exact_quantiles(values, "value", ["measure", "group_value"], [0.5], ["median"]).drop("n")
+    return lookup_join(groups, medians, ["measure", "group_value"])
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
+EXACT_MEDIANS_SQL = " UNION ALL ".join(
+    f"SELECT '{measure}' AS measure, {group} AS group_value, count(*) FILTER (isfinite({measure}::DOUBLE)) AS n, "
+    f"quantile_cont({measure}::DOUBLE, 0.5) FILTER (isfinite({measure}::DOUBLE)) AS median FROM {table} GROUP BY 2"
+    for table, measure, group in (("lineitem", "l_extendedprice", "l_returnflag"), ("orders", "o_totalprice", "o_orderstatus"),
+                                  ("events", "value", "event_type")))
+
 SCAN_ORDERS_SQL = "SELECT * FROM orders"
 
 EVENTS_ROUND_TRIP_SQL = "SELECT * FROM events"

@@ -66,6 +66,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back.
+
+    Unlike after ``materialize``, the planner then knows its size and sends a
+    small table to the tasks of a large one instead of shuffling both.
+    """
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

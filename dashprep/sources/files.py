@@ -77,7 +77,9 @@ def read_table(spark: SparkSession, path: str | Sequence[str], fmt: str = "parqu
     """Scan Parquet, CSV or JSON-lines files.
 
     Parquet carries its own schema.  For CSV and JSON a declared ``schema``
-    is used as given; types are inferred only when none is passed.
+    is used as given; types are inferred only when none is passed.  A CSV
+    file may have line breaks inside fields and is read by one task; pass
+    ``multiLine=False`` for files without them, which are then split.
     """
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {_FORMATS}")

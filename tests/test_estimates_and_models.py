@@ -112,6 +112,6 @@ def test_forecast_beats_station_mean_on_held_out_weeks(spark, folder):
 def test_dashboard_refresh_publishes_every_panel(spark, folder):
     manifest = dashboard.dashboard_refresh(spark, folder).collect()
     assert {r.panel for r in manifest} == {"district_summary", "duration_histogram", "kpis", "top_routes",
-                                           "station_map", "station_ratings", "weather_demand"}
+                                           "rider_plans", "station_map", "station_ratings", "weather_demand"}
     hist = [r for r in manifest if r.panel == "duration_histogram"][0]
     assert hist.n_rows == 30

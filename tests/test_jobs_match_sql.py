@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from dashprep.plans import (activity, docks, exports, feedback, orders, retail, riders, stations,
-                            trips, weather)
+from dashprep.plans import (activity, availability, campaigns, docks, exports, facts, feedback, fleet, orders,
+                            retail, riders, stations, trips, weather)
 from tests.oracle import assert_same
 
 JOBS = {
@@ -26,7 +26,11 @@ for _module, _names in [
     (stations, ["clean_station_names", "station_map_points", "top_stations_per_district",
                 "district_revenue_shares", "district_station_subtotals", "district_summary_panel",
                 "trip_stats_by_district", "monthly_trip_change", "od_district_matrix",
-                "trips_with_stations", "filter_choices"]),
+                "trips_with_stations", "filter_choices", "daily_demand_anomalies"]),
+    (availability, ["trip_start_availability", "lost_demand_estimate", "station_rebalancing_plan"]),
+    (campaigns, ["rider_value_segments", "rider_activity_panel", "rider_erasure"]),
+    (facts, ["trip_fact_table"]),
+    (fleet, ["bike_maintenance_list"]),
     (activity, ["cumulative_rider_trips", "rider_trip_sessions", "longest_trips_per_rider",
                 "top_routes", "station_net_flow_daily", "hourly_station_departures",
                 "rolling_daily_trips"]),
@@ -36,7 +40,7 @@ for _module, _names in [
     (docks, ["dock_status_hourly", "station_empty_episodes", "station_utilization",
              "write_read_roundtrip"]),
     (weather, ["melt_weather_measures", "weather_latest_revision", "weather_demand_by_condition",
-               "weather_measure_correlation"]),
+               "weather_measure_correlation", "weather_gap_filling"]),
     (riders, ["rider_age_bands", "plan_mix_monthly", "rider_profile_upsert", "rider_plan_history",
               "rider_retention_cohorts"]),
     (exports, ["trip_export_clean"]),
@@ -47,7 +51,8 @@ for _module, _names in [
               "lineitem_correlations", "hourly_events", "rolling_user_value",
               "monthly_status_revenue_change", "largest_orders_per_customer", "order_price_histogram",
               "event_value_box", "quantity_price_grid", "brand_revenue_shares", "event_sample",
-              "price_quantity_trend", "part_filter_options", "order_kpis", "order_page"]),
+              "price_quantity_trend", "part_filter_options", "order_kpis", "order_page",
+              "exact_medians"]),
 ]:
     for _name in _names:
         JOBS[_name] = (getattr(_module, _name), getattr(_module, _name.upper() + "_SQL"))
