@@ -1,7 +1,7 @@
 """Streaming dashboard jobs over arriving trip and dock exports.
 
 Each job reads a folder that receives Parquet export files in
-``received_at`` order, keeps its state in the checkpoint folder, and can be
+``received_at`` order, notes its progress in the checkpoint folder, and can be
 stopped and restarted at any time: results after a restart equal those of
 an uninterrupted run.
 """
@@ -19,9 +19,11 @@ from dashprep.operators.combine import lookup_join
 from dashprep.plans.common import fare_eur, station_labels
 from dashprep.plans.docks import READING_COLUMNS, status_norm
 from dashprep.sources import schemas
-from dashprep.streaming.tables import latest_per_key, read_earlier, read_latest, start_upsert, write_batch
+from dashprep.streaming.tables import compact, read_earlier, read_latest, start_upsert, write_batch
 
 TRIP_COLUMNS = [f.name for f in schemas.TRIPS.fields]
+TRIP_KEY = (["trip_id"], ["received_at"])       # records of a trip, and which of them is newer
+STATION_KEY = (["station_id"], ["read_at", "reading_id"])
 
 
 def read_trip_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,13 +44,38 @@ def start_current_trips(spark: SparkSession, source: str, table: str, checkpoint
                         trigger: dict | None = None) -> StreamingQuery:
     """Maintain the current-trip table: the record with the greatest
     received_at per trip_id; late, older records are ignored."""
-    stream = read_trip_stream(spark, source)
-    updates = latest_per_key(stream, ["trip_id"], ["received_at"])
-    return start_upsert(updates, table, checkpoint, trigger or {"availableNow": True})
+    return start_upsert(read_trip_stream(spark, source), table, *TRIP_KEY, checkpoint, trigger or {"availableNow": True})
 
 
 def read_current_trips(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["trip_id"], ["received_at"]).select(*TRIP_COLUMNS)
+    return read_latest(spark, table, *TRIP_KEY).select(*TRIP_COLUMNS)
+
+
+# ------------------------------------------------------------ bike locations
+
+def start_bike_locations(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Maintain where and when each trip's bike was taken and docked.
+
+    One record is kept per trip, not per bike: a later record can move a trip
+    to another time or bike, and the bike's trip before it then counts again.
+    """
+    moves = read_trip_stream(spark, source).select("trip_id", "received_at", "bike_id", "started_at", "ended_at", "end_station_id")
+    return start_upsert(moves, table, *TRIP_KEY, checkpoint, trigger or {"availableNow": True})
+
+
+def read_bike_locations(spark: SparkSession, table: str) -> DataFrame:
+    """Each bike's latest trip: whether it is in use, else where it was docked and since when."""
+    last = read_latest(spark, table, *TRIP_KEY).groupBy("bike_id").agg(
+        F.max(F.struct("started_at", "trip_id", "ended_at", "end_station_id")).alias("last")).select("bike_id", "last.*")
+    in_use = F.col("ended_at").isNull()
+    return last.select("bike_id", "trip_id", "started_at", in_use.alias("in_use"),
+                       F.when(~in_use, F.col("end_station_id")).alias("station_id"), F.col("ended_at").alias("since"))
+
+
+def compact_trip_table(spark: SparkSession, table: str) -> list[str]:
+    """Merge a table that one of the trip streams maintains; see ``tables.compact``."""
+    return compact(spark, table, *TRIP_KEY)
 
 
 # ---------------------------------------------------- live station status
@@ -58,13 +85,12 @@ def start_station_status(spark: SparkSession, source: str, table: str, checkpoin
     """Latest reading (greatest read_at, then reading_id) per station among
     readings with a bike count; late readings count, older never win."""
     stream = read_reading_stream(spark, source).where(F.col("bikes_available").isNotNull())
-    updates = latest_per_key(stream.select(*READING_COLUMNS), ["station_id"], ["read_at", "reading_id"])
-    return start_upsert(updates, table, checkpoint, trigger or {"availableNow": True})
+    return start_upsert(stream.select(*READING_COLUMNS), table, *STATION_KEY, checkpoint, trigger or {"availableNow": True})
 
 
 def read_station_status(spark: SparkSession, table: str, stations: DataFrame) -> DataFrame:
     """The status table with cleaned station names (null if unregistered)."""
-    cur = read_latest(spark, table, ["station_id"], ["read_at", "reading_id"])
+    cur = read_latest(spark, table, *STATION_KEY)
     names = station_labels(stations).select("station_id", "name_clean")
     out = lookup_join(cur, names, ["station_id"], how="left", null_safe=False)
     return out.select("station_id", "name_clean", "read_at", "bikes_available", "docks_available",
@@ -85,20 +111,19 @@ def start_trip_counts(spark: SparkSession, source: str, table: str, checkpoint:
         "trip_id", "received_at", F.col("start_station_id").alias("station_id"),
         hour_start("started_at").alias("hour_start"), F.to_date("started_at").alias("day"),
         fare_eur().alias("fare_eur"))
-    return start_upsert(latest_per_key(facts, ["trip_id"], ["received_at"]), table, checkpoint,
-                        trigger or {"availableNow": True})
+    return start_upsert(facts, table, *TRIP_KEY, checkpoint, trigger or {"availableNow": True})
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current trips per start station and start hour."""
-    trips = read_latest(spark, table, ["trip_id"], ["received_at"])
+    trips = read_latest(spark, table, *TRIP_KEY)
     return trips.groupBy(F.col("station_id").alias("start_station_id"), "hour_start").agg(
         F.count(F.lit(1)).alias("n_trips"))
 
 
 def read_daily_kpis(spark: SparkSession, table: str) -> DataFrame:
     """Current trips and revenue per start day."""
-    trips = read_latest(spark, table, ["trip_id"], ["received_at"])
+    trips = read_latest(spark, table, *TRIP_KEY)
     return trips.groupBy("day").agg(F.count(F.lit(1)).alias("n_trips"),
                                     F.sum("fare_eur").cast("decimal(18,2)").alias("revenue_eur"))
 

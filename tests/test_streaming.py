@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from dashprep.plans.common import current_trips, fare_eur
 from dashprep.sources import schemas
 from dashprep.streaming import jobs
-from dashprep.streaming.tables import compact
 
 T0 = datetime(2026, 3, 2, 8, 0, 0)
 
@@ -87,13 +86,33 @@ def test_ingest_takes_late_readings_and_drops_repeats_across_batches(spark):
     assert spark.read.parquet(bad).count() == len(reasons)
 
 
-def test_stream_goes_on_in_a_compacted_table(spark):
+def test_stream_goes_on_while_its_table_is_compacted(spark):
     root = tempfile.mkdtemp(prefix="dashprep-compact-")
-    source, old, new, checkpoint = (os.path.join(root, name) for name in ("source", "old", "new", "checkpoint"))
-    _deliver(spark, FIRST, os.path.join(source, "part0"))
-    jobs.start_current_trips(spark, os.path.join(source, "part*"), old, checkpoint).awaitTermination()
-    compact(spark, old, ["trip_id"], ["received_at"], new)
-    _deliver(spark, SECOND, os.path.join(source, "part1"))
-    jobs.start_current_trips(spark, os.path.join(source, "part*"), new, checkpoint).awaitTermination()
+    source, table, checkpoint = (os.path.join(root, name) for name in ("source", "table", "checkpoint"))
+    # Made-up records: a revision moves trip 4 from bike 104 to bike 101, and a late one changes nothing.
+    moved = (4, 7, 101, 11, 9, T0 + timedelta(minutes=300), None, T0 + timedelta(minutes=400), 1.0, None, "classic", None)
+    deliveries = [FIRST, SECOND, [moved], [_trip(1, 99, 0, 5, "1.00"), _trip(5, 10, 9, 900, None)]]
+    seen = []
+    for i, rows in enumerate(deliveries):
+        _deliver(spark, rows, os.path.join(source, f"part{i}"))
+        jobs.start_bike_locations(spark, os.path.join(source, "part*"), table, checkpoint).awaitTermination()
+        seen += rows
+        batch = current_trips(spark.createDataFrame(seen, schemas.TRIPS)).collect()
+        last = {}
+        for r in sorted(batch, key=lambda r: (r.started_at, r.trip_id)):
+            last[r.bike_id] = (r.bike_id, r.trip_id, r.started_at, r.ended_at is None, r.end_station_id if r.ended_at else None, r.ended_at)
+        for times_compacted in range(3):
+            assert sorted(map(tuple, jobs.read_bike_locations(spark, table).collect())) == sorted(last.values())
+            replaced = jobs.compact_trip_table(spark, table)
+            assert bool(replaced) == (times_compacted == 0 and i > 0)
+
+
+def test_an_unfinished_merge_is_ignored(spark):
+    root = tempfile.mkdtemp(prefix="dashprep-compact-")
+    source, table, checkpoint = (os.path.join(root, name) for name in ("source", "table", "checkpoint"))
+    for i, rows in enumerate((FIRST, SECOND)):
+        _deliver(spark, rows, os.path.join(source, f"part{i}"))
+        jobs.start_current_trips(spark, os.path.join(source, "part*"), table, checkpoint).awaitTermination()
+    os.makedirs(os.path.join(table, "merged=1-half"))
     want = current_trips(spark.createDataFrame(FIRST + SECOND, schemas.TRIPS))
-    assert sorted(map(repr, jobs.read_current_trips(spark, new).collect())) == sorted(map(repr, want.collect()))
+    assert sorted(map(repr, jobs.read_current_trips(spark, table).collect())) == sorted(map(repr, want.collect()))
