@@ -1,48 +1,49 @@
 """Pack tokenized documents into training sequences of related text.
 
-Each document's best BM25 neighbour is looked up in the whole corpus, and
-related documents are placed in the same shard of bounded size.  There a seed
-document fills a window of tokens, then its best unused neighbours follow
-until the window is full; the document that is cut at the end of a window is
-the seed of the next.  Only the last window of a shard can have padding.
+Documents that share rare words are placed in the same shard of bounded size,
+which has an inverted index with BM25 weights by the whole corpus's word
+counts.  A seed document fills a window of tokens, then its best unused
+neighbours follow until the window is full; the document that is cut at the
+end of a window is the seed of the next.  Only the last window of a shard can
+have padding.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from dashprep.llm.related import Corpus, best_neighbours, place_together, postings
+from dashprep.llm.related import Corpus, place_together, postings, read_corpus
 from dashprep.llm.text import read_columns, text_or_empty
 
 WINDOW = 2048
 END_ID = 1
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
+DENSE = 8                   # a word in more than one of so many documents of a shard has a row of weights
 BROADCAST_KEYS = 2_000_000  # documents whose shards are sent to every task
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
+CACHED_WORDS = 1_000_000
 
 # White space that is more than one space before a word: the tokenizer must see it as a whole.
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _LOOSE_SPACE = rf"{_WHITE} {_WHITE}|{_WHITE} $|  "
-# Text that the tokenizer is sure to cut into runs of letters, digits or signs, and line breaks:
-# Latin and Cyrillic without apostrophes, which can begin a suffix, and without added tokens.
-_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ", r"!-&(-/:;=-@\[-`{-~"
-_PLAIN = re.compile(rf" ?[{_LETTERS}{_SIGNS}0-9](?:[{_LETTERS}{_SIGNS}0-9]|\n(?!\n))*")
-_RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n")
-# A byte-level model's signs for bytes: the visible Latin-1 character, else one from 256 upwards.
+# Byte-level models write visible Latin-1 characters as themselves, other bytes as characters from 256 upwards.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_SPACE_SIGN = "\u0120"
+# How they cut a text before merging.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+ENCODED_AT_ONCE = 20_000    # words
+
 
 
 class Encoder:
@@ -55,41 +56,54 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.model = self.tokenizer.model
         cut = self.tokenizer.pre_tokenizer
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (isinstance(cut, ByteLevel) and cut.use_regex and not self.tokenizer.normalizer
-                        and all("<" in t and " " not in t for t in added))
+                        and all("<" in t and " " not in t for t in self.added))
+        model = json.loads(tokenizer)["model"]
+        vocabulary = model["vocab"]
+        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+        first = vocabulary.get(merged[0], 0) if merged else 0
+        self.ranked = None
+        # If ids follow the order of merges, they serve as ranks for an encoder that is several times as fast.
+        if self.by_word and merged and all(vocabulary[m] == first + i for i, m in enumerate(merged)):
+            signs = {256 + i: byte for i, byte in enumerate(_HIDDEN)}
+            ranks = {bytes(signs.get(ord(c), ord(c)) for c in token): i for token, i in vocabulary.items()
+                     if token not in self.added}
+            self.ranked = tiktoken.Encoding("by-rank", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)      # ids that start with a space
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(_SPACE_SIGN)]] = True
         self.cache: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _chunk(self, chunk: str) -> bytes:
-        """Ids of a word with the space before it, or of a part of one."""
-        ids = self.cache.get(chunk)
-        if ids is None:
-            runs = _RUNS.findall(chunk) if _PLAIN.fullmatch(chunk) or chunk == "\n" else []
-            if len(runs) == 1:
-                signs = chunk.encode().decode("latin-1").translate(_BYTE_SIGNS)
-                ids = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
-            else:
-                ids = b"".join(map(self._chunk, runs)) if runs else self._whole(chunk)
-            if len(chunk) <= CACHED_LENGTH:
-                self.cache[chunk] = ids
-        return ids
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it."""
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        new = [w for w in words if w not in self.cache]
+        odd = [w for w in new if not self.ranked or "<" in w and any(t in w for t in self.added)]
+        self.cache.update((w, self._whole(" " + w)) for w in odd)
+        new = [w for w in new if w not in self.cache] if odd else new
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[i:i + ENCODED_AT_ONCE]
+            ids = np.array(self.ranked.encode_ordinary(" " + " ".join(some)), "<u4")
+            # Each word's first id is the only one that starts with a space.
+            starts = (np.flatnonzero(self.begins[ids]) * 4).tolist()
+            ids = ids.tobytes()
+            self.cache.update((w, ids[a:b]) for w, a, b in zip(some, starts, [*starts[1:], len(ids)], strict=True))
+        return [self.cache[w] for w in words]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids before each text (one more at the end)."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
         texts = texts.cast(pa.large_string())
         whole = pc.match_substring_regex(texts, _LOOSE_SPACE) if self.by_word else pa.array([True] * len(texts))
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = words.offsets.to_numpy()
         heads = pc.if_else(whole, texts, words.flatten().take(words.offsets[:-1]))
         coded = words.flatten().dictionary_encode()
-        chunks = [*map(self._whole, heads.to_pylist()), *(self._chunk(" " + w) for w in coded.dictionary.to_pylist())]
+        chunks = [*map(self._whole, heads.to_pylist()), *self._words(coded.dictionary.to_pylist())]
         chunk = coded.indices.to_numpy() + len(texts)
         chunk[first[:-1]] = np.arange(len(texts))
 
@@ -112,24 +126,32 @@ class LexicalIndex:
     def __init__(self, texts: pa.Array, corpus: Corpus | None = None):
         words, row, term, tf, length = postings(texts)
         self.n = len(texts)
-        df = np.bincount(term, minlength=len(words))
-        corpus = corpus or Corpus(self.n, length.mean() if self.n else 1.0, words, df)
-        weight = corpus.weights(words, term, tf, length[row])
-        self.row_start = np.searchsorted(row, np.arange(self.n + 1))
-        self.terms = term
+        held = np.bincount(term, minlength=len(words))
+        corpus = corpus or Corpus(self.n, length.mean() if self.n else 1.0, words[:0], held[:0])
+        weight = corpus.weights(words, term, tf, length[row]).astype(np.float32)
+        common = held[term] > 1                          # other words find nothing
+        row, term, weight = row[common], term[common], weight[common]
+        # Words of many documents have a row of weights each, others a list of postings.
+        number = np.cumsum(held * DENSE > self.n) - 1
+        dense = held[term] * DENSE > self.n
+        self.table = np.zeros((number[-1] + 1 if len(words) else 0, self.n), np.float32)
+        self.table[number[term[dense]], row[dense]] = weight[dense]
+        self.dense_terms, self.dense_start = number[term[dense]], np.searchsorted(row[dense], np.arange(self.n + 1))
+        row, term, weight = row[~dense], term[~dense], weight[~dense]
+        self.terms, self.term_start = term, np.searchsorted(row, np.arange(self.n + 1))
         order = np.argsort(term, kind="stable")
         self.post_rows, self.post_weights = row[order], weight[order]
-        self.post_start = np.concatenate([[0], np.cumsum(df)])
+        self.post_start = np.searchsorted(term[order], np.arange(len(words) + 1))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share words with the seed, best first; all of its words count."""
-        terms = self.terms[self.row_start[seed]:self.row_start[seed + 1]]
-        spans = [slice(self.post_start[t], self.post_start[t + 1]) for t in terms]
-        if not spans:
-            return np.zeros(0, np.int64)
-        score = np.bincount(np.concatenate([self.post_rows[s] for s in spans]),
-                            np.concatenate([self.post_weights[s] for s in spans]), self.n) * unused
-        found = np.flatnonzero(score)
+        terms = self.terms[self.term_start[seed]:self.term_start[seed + 1]]
+        start = self.post_start[terms]
+        sizes = self.post_start[terms + 1] - start
+        at = np.repeat(start - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        score = self.table[self.dense_terms[self.dense_start[seed]:self.dense_start[seed + 1]]].sum(axis=0)
+        score = score + np.bincount(self.post_rows[at], self.post_weights[at], self.n)
+        found = np.flatnonzero((score > 0) & unused)
         return found[np.argsort(-score[found], kind="stable")]
 
 
@@ -206,20 +228,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         return source.withColumn("shard", F.lit(0).cast("long")).groupBy("shard").applyInArrow(lambda t: pack(t), schema)
 
     key = F.xxhash64(id_col, F.crc32(F.col("text").cast("binary"))).alias("key")
-    best, counts, documents, mean = best_neighbours(source.select(key, "text"))
-    shards = place_together(best, n_shards, SHARD_BYTES // 8)
-    if shards.count() <= BROADCAST_KEYS:
+    documents, corpus = read_corpus(source.select(key, "text"))
+    shards = place_together(documents, corpus, n_shards, SHARD_BYTES // 8)
+    if corpus.documents <= BROADCAST_KEYS:
         shards = F.broadcast(shards)
+    known = docs.sparkSession.sparkContext.broadcast(corpus)
     placed = source.select("*", key).join(shards, "key").drop("key")
-
-    def different_words(table: pa.Table) -> pa.Table:
-        words = postings(pa.concat_arrays(table["text"].chunks))[0]
-        return pa.table({"shard": pa.array(np.full(len(words), table["shard"][0].as_py())), "word": pa.array(words)})
-
-    words = placed.groupBy("shard").applyInArrow(different_words, "shard bigint, word bigint").join(counts, "word")
-    return placed.groupBy("shard").cogroup(words.groupBy("shard")).applyInArrow(
-        lambda table, known: pack(table, Corpus(documents, mean, known["word"].to_numpy(), known["holders"].to_numpy())),
-        schema)
+    return placed.groupBy("shard").applyInArrow(lambda table: pack(table, known.value), schema)
 
 
 def default_tokenizer() -> str:

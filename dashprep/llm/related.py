@@ -1,9 +1,8 @@
-"""Find each document's best BM25 neighbour in a whole corpus and keep related documents together.
+"""Place documents that share rare words in the same shard, in time that grows with the corpus.
 
-The index is cut into blocks of bounded size.  Document counts of words and
-the mean length are those of the corpus.  Every block is looked up in every
-other with all words of its documents, so the time grows with the square of
-the corpus, while a task holds two blocks at a time.
+Each document keeps its words with the smallest hashes.  Of these, the first
+that a few other documents keep too names its group, so documents with much in
+common mostly name the same one.  Groups are dealt into shards of bounded size.
 """
 
 from __future__ import annotations
@@ -14,21 +13,26 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dashprep.llm.components import connected_components
 from dashprep.llm.text import blocks, saved, word_hashes
 
 K1, B = 1.2, 0.75           # BM25's usual constants
-BLOCK_BYTES, BLOCK_ROWS = 4 << 20, 1024
-PRODUCT = 150               # pairs that a matrix product scores while one is scored by postings
-AT_ONCE = 1 << 20           # pairs of postings
+SKETCH = 24                 # words that a document keeps
+FREQUENT = 1_000            # a word in more than one of so many documents is frequent
+FEW = 50                    # but not with fewer holders than this
 
 
 @dataclass
 class Corpus:
-    """What BM25 needs to know of all documents; words that only one of them has are left out."""
+    """What BM25 needs to know of all documents.
+
+    ``words`` are the frequent ones, sorted, with the number of documents that
+    hold them, exact to one in ``2 * FREQUENT`` documents.  There are at most
+    ``2 * FREQUENT`` times as many as different words in a document.
+    """
 
     documents: int
     mean_length: float
@@ -36,11 +40,16 @@ class Corpus:
     holders: np.ndarray
 
     def weights(self, words: np.ndarray, term: np.ndarray, tf: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """Weight of each posting, given its word's number, its count and its document's length."""
-        order = np.argsort(self.words)
-        at = order[np.searchsorted(self.words, words, sorter=order).clip(0, len(order) - 1)] if len(order) else None
-        held = np.where(self.words[at] == words, self.holders[at], 1) if len(order) else np.ones(len(words))
-        rarity = np.where(held > 1, np.log1p((self.documents - held + 0.5) / (held + 0.5)), 0)
+        """Weight of each posting, given its word's number, its count and its document's length.
+
+        The holders of rare words are counted among the documents at hand,
+        where groups keep most of them together.
+        """
+        held = np.bincount(term, minlength=len(words))
+        if len(self.words):
+            at = np.searchsorted(self.words, words).clip(0, len(self.words) - 1)
+            held = np.where(self.words[at] == words, self.holders[at], held)
+        rarity = np.log1p(np.maximum(0, self.documents - held + 0.5) / (held + 0.5))
         return rarity[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / max(1.0, self.mean_length)))
 
 
@@ -54,132 +63,64 @@ def postings(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return words, row, term, tf, np.diff(first)
 
 
-def best_matches(keys: np.ndarray, words: np.ndarray, row: np.ndarray, term: np.ndarray, other_keys: np.ndarray,
-                 other_words: np.ndarray, other_row: np.ndarray, other_term: np.ndarray,
-                 weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Score and key of the best of the other documents for each document."""
-    n, m = len(keys), len(other_keys)
-    common, own_at, other_at = np.intersect1d(words, other_words, assume_unique=True, return_indices=True)
-
-    def numbered(term: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        number = np.full(size, -1)
-        number[at] = np.arange(len(at))
-        order = np.argsort(number[term], kind="stable")
-        order = order[np.searchsorted(number[term][order], 0):]
-        return order, number[term][order]
-
-    order, term = numbered(term, own_at, len(words))
-    row = row[order]
-    order, other_term = numbered(other_term, other_at, len(other_words))
-    other_row, weight = other_row[order], weight[order]
-    held, other_held = np.bincount(term, minlength=len(common)), np.bincount(other_term, minlength=len(common))
-    start, other_start = np.cumsum(held) - held, np.cumsum(other_held) - other_held
-    score = np.zeros((n, m), np.float32)
-    frequent = held * other_held * PRODUCT > n * m
-    column = np.cumsum(frequent) - 1
-    a, b = frequent[term], frequent[other_term]
-    for low in range(0, int(frequent.sum()), 1024):
-        left, right = np.zeros((n, 1024), np.float32), np.zeros((1024, m), np.float32)
-        i = np.flatnonzero(a & (column[term] >= low) & (column[term] < low + 1024))
-        j = np.flatnonzero(b & (column[other_term] >= low) & (column[other_term] < low + 1024))
-        left[row[i], column[term[i]] - low] = 1
-        right[column[other_term[j]] - low, other_row[j]] = weight[j]
-        score += left @ right
-    row, term = row[~a], term[~a]
-    times = other_held[term]
-    ends = np.cumsum(times)
-    cuts = np.searchsorted(ends, np.arange(AT_ONCE, ends[-1] if len(ends) else 0, AT_ONCE))
-    for i in np.split(np.arange(len(row)), cuts):
-        at = np.repeat(other_start[term[i]] - (np.cumsum(times[i]) - times[i]), times[i]) + np.arange(times[i].sum())
-        score += np.bincount(np.repeat(row[i], times[i]) * m + other_row[at], weight[at], n * m).reshape(n, m)
-    score[keys[:, None] == other_keys[None, :]] = 0
-    best = score.argmax(axis=1)
-    return score[np.arange(n), best], other_keys[best]
-
-
-def _bytes(values: np.ndarray, kind: type) -> pa.Array:
-    return pa.array([np.ascontiguousarray(values, kind).tobytes()], pa.binary())
-
-
-def best_neighbours(texts: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
-    """Best neighbour of each row of (key, text) among all others.
-
-    Returns (key, bytes, other), where ``other`` is the key itself if no
-    document shares a word; (word, holders) for words of several documents;
-    the number of documents and their mean length.
-    """
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes=BLOCK_BYTES):
-            for start in range(0, block.num_rows, BLOCK_ROWS):
-                part = block.slice(start, BLOCK_ROWS)
-                words, row, term, tf, length = postings(part.column(1))
-                size = part.column(1).cast(pa.large_binary())
-                size = np.array([len(x) for x in size.to_pylist()], np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([part.num_rows]), pa.array([int(length.sum())]), pa.array([words], pa.list_(pa.int64())),
-                    pa.array([np.bincount(term, minlength=len(words))], pa.list_(pa.int64())),
-                    _bytes(part.column(0).to_numpy(), np.int64), _bytes(size, np.int64), _bytes(row, np.int32),
-                    _bytes(term, np.int32), _bytes(tf, np.int32), _bytes(length, np.int64)],
-                    ["n", "n_words", "words", "holders", "keys", "sizes", "row", "term", "tf", "length"])
-
-    found = saved(texts.mapInArrow(index, "n bigint, n_words bigint, words array<bigint>, holders array<bigint>, keys binary, "
-                                          "sizes binary, row binary, term binary, tf binary, length binary")
-                  .withColumn("block", F.monotonically_increasing_id()), "word-index")
-    documents, length = found.agg(F.sum("n"), F.sum("n_words")).first()
-    mean = length / documents
-    held = found.select("block", F.inline(F.arrays_zip("words", "holders"))).toDF("block", "word", "holders")
-    counts = saved(held.groupBy("word").agg(F.sum("holders").alias("holders")).where("holders > 1"), "word-holders")
-
-    def weigh(block: pa.Table, known: pa.Table) -> pa.Table:
-        def read(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(block[name][0].as_py(), kind)
-        words, row, term = block["words"][0].values.to_numpy(), read("row", np.int32), read("term", np.int32)
-        corpus = Corpus(documents, mean, known["word"].to_numpy(), known["holders"].to_numpy())
-        weight = corpus.weights(words, term, read("tf", np.int32), read("length", np.int64)[row])
-        some = weight > 0
-        return pa.table({"keys": block["keys"], "sizes": block["sizes"], "words": _bytes(words, np.int64),
-                         "row": _bytes(row[some], np.int32), "term": _bytes(term[some], np.int32),
-                         "weight": _bytes(weight[some], np.float32)})
-
-    known = held.select("block", "word").join(counts, "word")
-    weighted = saved(found.drop("holders").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        weigh, "keys binary, sizes binary, words binary, row binary, term binary, weight binary"), "word-weights")
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [np.int64, np.int64, np.int64, np.int32, np.int32, np.int64, np.int64, np.int32, np.int32, np.float32]
-        for batch in batches:
-            for i in range(batch.num_rows):
-                keys, sizes, *rest = (np.frombuffer(c[i].as_buffer(), kind) for c, kind in zip(batch.columns, kinds))
-                score, other = best_matches(keys, *rest)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes), pa.array(score), pa.array(other)],
-                                                 ["key", "bytes", "score", "other"])
-
-    pairs = weighted.drop("weight").crossJoin(weighted.drop("sizes").toDF("keys2", "words2", "row2", "term2", "weight2"))
-    best = pairs.mapInArrow(match, "key bigint, bytes bigint, score float, other bigint").groupBy("key").agg(
-        F.max("bytes").alias("bytes"), F.max(F.struct("score", "other")).alias("top"))
-    best = best.select("key", "bytes", F.when(F.col("top")["score"] > 0, F.col("top")["other"]).otherwise(
-        F.col("key")).alias("other"))
-    conf, limit = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = conf.get(limit)
-    conf.set(limit, "1")                                 # a row is two whole blocks
-    try:
-        return saved(best, "best-neighbours"), counts, documents, mean
-    finally:
-        conf.set(limit, before)
-
-
-def place_together(best: DataFrame, n_shards: int, part_bytes: int) -> DataFrame:
-    """(key, shard): documents that best neighbours connect share a shard.
-
-    Connected groups beyond ``part_bytes`` are cut into those that have the
-    same best neighbour, and these into parts if they are still larger.
+def sketches(words: np.ndarray, row: np.ndarray, term: np.ndarray, n: int) -> pa.ListArray:
+    """The ``SKETCH`` smallest word hashes of each text."""
+    order = np.lexsort((words[term], row))
+    row, kept = row[order], words[term[order]]
+    place = np.arange(len(row)) - np.searchsorted(row, np.arange(n))[row]
+    row, kept = row[place < SKETCH], kept[place < SKETCH]
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32()), pa.array(kept, pa.int64()))
+
+
+def _merged(words: list[np.ndarray], held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    number, different = pd.factorize(np.concatenate(words))
+    return different, np.bincount(number, np.concatenate(held), len(different)).astype(np.int64)
+
+
+def read_corpus(texts: DataFrame) -> tuple[DataFrame, Corpus]:
+    """(key, bytes, sketch) of each row of (key, text), and the corpus's frequent words."""
+    schema = "key bigint, bytes bigint, length bigint, sketch array<bigint>, word bigint, holders bigint"
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, words, held = 0, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for block in blocks(batches):
+            different, row, term, _, length = postings(block.column(1))
+            n = block.num_rows
+            size = pc.binary_length(block.column(1)).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [block.column(0), size, pa.array(length), sketches(different, row, term, n),
+                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+            seen += n
+            different, counts = _merged([*words, different], [*held, np.bincount(term, minlength=len(different))])
+            words, held = [different], [counts]
+        often = held[0] > seen / (2 * FREQUENT)
+        n = int(often.sum())
+        empty = [pa.nulls(n, pa.int64())] * 3 + [pa.nulls(n, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(words[0][often]), pa.array(held[0][often])], names)
+
+    found = saved(texts.mapInArrow(read, schema), "word-sketches")
+    documents = found.where("key is not null").select("key", "bytes", "sketch", "length")
+    n, length = documents.agg(F.count("*"), F.sum("length")).first()
+    frequent = found.where("word is not null").groupBy("word").agg(F.sum("holders").alias("holders")).where(
+        F.col("holders") > max(FEW, n // FREQUENT)).orderBy("word").toArrow()
+    return documents.drop("length"), Corpus(n, (length or 0) / max(1, n), frequent["word"].to_numpy(), frequent["holders"].to_numpy())
+
+
+def place_together(documents: DataFrame, corpus: Corpus, n_shards: int, part_bytes: int) -> DataFrame:
+    """(key, shard) of each key: documents that name the same word share a shard.
+
+    A document names its first kept word that is not frequent and that another
+    document keeps, or its very first word if there is none.  Groups beyond
+    ``part_bytes`` are dealt into several parts.
     """
-    found = connected_components(best.select("key", "other"))
-    near = best.join(found, best["key"] == found["node"], "left").select(
-        "key", "bytes", "other", F.coalesce("component", "key").alias("component"))
-    near = near.join(near.groupBy("component").agg(F.sum("bytes").alias("total")), "component").select(
-        "key", "bytes", F.when(F.col("total") <= part_bytes, F.col("component")).otherwise(F.col("other")).alias("group"))
-    parts = near.groupBy("group").agg(F.ceil(F.sum("bytes") / part_bytes + 1e-9).alias("parts"))
-    part = F.pmod(F.xxhash64("key"), F.greatest(F.lit(1), "parts"))
-    return saved(near.join(parts, "group").select(
-        "key", F.pmod(F.xxhash64("group", part), F.lit(n_shards)).alias("shard")), "shards")
+    frequent = documents.sparkSession.createDataFrame(pa.table({"word": corpus.words}))
+    kept = documents.select("key", F.explode("sketch").alias("word")).join(F.broadcast(frequent), "word", "left_anti")
+    shared = kept.groupBy("word").agg(F.collect_set("key").alias("keys")).where(F.size("keys") > 1)
+    named = shared.select("word", F.explode("keys").alias("key")).groupBy("key").agg(F.min("word").alias("named"))
+    groups = documents.groupBy("key").agg(F.sum("bytes").alias("bytes"), F.first(F.get("sketch", F.lit(0))).alias("first"))
+    groups = saved(groups.join(named, "key", "left").select(
+        "key", "bytes", F.coalesce("named", "first", "key").alias("group")), "word-groups")
+    large = groups.groupBy("group").agg(F.ceil(F.sum("bytes") / part_bytes).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1)))
+    return groups.join(large, "group", "left").select("key", F.pmod(F.xxhash64("group", part), F.lit(n_shards)).alias("shard"))

@@ -83,20 +83,32 @@ def test_related_documents_share_sequences_in_a_large_corpus(spark, path, monkey
     assert all(shard[i] == shard[i + 200] for i in range(200))
 
 
-def test_best_matches_are_those_of_all_pairs():
+def test_best_neighbours_of_related_documents_are_within_reach(spark, data_root):
+    texts = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text").orderBy("doc_id").toArrow()
+    ids, texts = texts["doc_id"].to_numpy(), pa.concat_arrays(texts["text"].chunks)
+    table = spark.createDataFrame(pa.table({"key": ids, "text": texts}))
+    documents, corpus = related.read_corpus(table)
+    shard = {r.key: r.shard for r in related.place_together(documents, corpus, 200, 1 << 20).collect()}
+    assert len(shard) == len(ids)
+    index = packing.LexicalIndex(texts, corpus)
+    words, row, term, *_ = related.postings(texts)
+    held = np.split(term, np.searchsorted(row, np.arange(1, len(ids))))
+    together = []
+    for seed in range(0, len(ids), 10):
+        near = index.neighbours(seed, np.arange(len(ids)) != seed)[:1]
+        if len(near) and len(np.intersect1d(held[seed], held[near[0]])) >= 0.3 * len(np.union1d(held[seed], held[near[0]])):
+            together.append(shard[ids[seed]] == shard[ids[near[0]]])
+    assert len(together) > 100 and np.mean(together) >= 0.9
+
+
+def test_frequent_words_are_counted_over_all_documents(spark):
     rng = random.Random(4)
-    vocabulary, shares = [f"w{i}" for i in range(300)], [1 / (i + 1) for i in range(300)]
-    texts = [" ".join(rng.choices(vocabulary, shares, k=rng.randint(1, 60))) for _ in range(90)]
-    words, row, term, tf, length = related.postings(pa.array(texts))
-    corpus = related.Corpus(90, length.mean(), words, np.bincount(term))
-    weight = corpus.weights(words, term, tf, length[row])
-    table = np.zeros((90, len(words)))
-    table[row, term] = weight
-    want = (table > 0).astype(float) @ table.T
-    np.fill_diagonal(want, 0)
-    keys = np.arange(90)
-    score, other = related.best_matches(keys, words, row, term, keys, words, row, term, weight)
-    assert np.allclose(score, want.max(axis=1), rtol=1e-4) and np.allclose(want[keys, other], score, rtol=1e-4)
+    rows = [(i, " ".join(["every"] * 2 + (["half"] if i % 2 else []) + rng.choices([f"w{j}" for j in range(5000)], k=20)))
+            for i in range(4000)]
+    documents, corpus = related.read_corpus(spark.createDataFrame(rows, "key bigint, text string").repartition(7))
+    assert corpus.documents == documents.count() == 4000 and 22 <= corpus.mean_length <= 23
+    held = dict(zip(corpus.words.tolist(), corpus.holders.tolist()))
+    assert sorted(held.values()) == [2000, 4000]
 
 
 def test_empty_table(spark, path):
