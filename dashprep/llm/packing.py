@@ -29,10 +29,10 @@ from dashprep.llm.text import read_columns, text_or_empty
 
 WINDOW = 2048
 END_ID = 1
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 DENSE = 8                   # a word in more than one of so many documents of a shard has a row of weights
 BROADCAST_KEYS = 2_000_000  # documents whose shards are sent to every task
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 # White space that is more than one space before a word: the tokenizer must see it as a whole.
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
