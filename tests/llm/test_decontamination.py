@@ -60,6 +60,29 @@ def test_passages_just_above_the_threshold_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in dc.leaked_items(docs, table).collect()} == {(i, i) for i in items}
 
 
+def test_blocks_find_every_fingerprint_within_the_radius(spark):
+    rng = random.Random(6)
+    items = [(i, 9, rng.getrandbits(64) - (1 << 63)) for i in range(40)]
+    windows = []
+    for i in range(400):
+        flips = sum(1 << bit for bit in rng.sample(range(64), rng.randrange(26)))
+        windows.append((i, rng.choice([9, 9, 9, 8]), ((items[i % 40][2] ^ flips) + (1 << 63)) % (1 << 64) - (1 << 63)))
+    got = dc.near_fingerprints(spark.createDataFrame(windows, "_window int, length int, print bigint"),
+                               spark.createDataFrame(items, "_row int, length int, print bigint")).collect()
+    want = {(w, r) for w, n, a in windows for r, m, b in items if n == m and ((a ^ b) % (1 << 64)).bit_count() <= dc.RADIUS}
+    assert len(got) == len(want) > 100 and {tuple(x) for x in got} == want
+
+
+def test_fingerprint_is_the_majority_of_each_bit(spark):
+    rng = random.Random(7)
+    rows = [[rng.getrandbits(64) - (1 << 63) for _ in range(n)] for n in (1, 2, 7, 300)]
+    got = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, shingles array<bigint>").select(
+        "i", dc._fingerprint("shingles").alias("print")).collect()
+    for r in got:
+        own = rows[r.i]
+        assert r.print % (1 << 64) == sum(1 << bit for bit in range(64) if 2 * sum(x >> bit & 1 for x in own) > len(own))
+
+
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id int, text string")
     found = dc.leaked_items(docs, docs.withColumnRenamed("doc_id", "item_id"))
