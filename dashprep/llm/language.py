@@ -52,10 +52,8 @@ def _script_of() -> np.ndarray:
     for number, ranges in enumerate(SCRIPTS.values(), 2):
         for first, last in ranges:
             table[first:last + 1] = number
-    letter = np.fromiter((chr(c).isalpha() for c in range(0x30000)), bool, 0x30000)
-    table[:0x30000] = np.where(letter, np.maximum(table[:0x30000], 1), 0)
-    table[0x30000:] = 0
-    return table
+    letter = np.fromiter((chr(c).isalpha() for c in range(len(table))), bool, len(table))
+    return np.where(letter, np.maximum(table, 1), 0).astype(np.uint8)
 
 
 @dataclass

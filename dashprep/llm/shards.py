@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashprep.llm.text import mix, read_columns, text_or_empty
+from dashprep.session import materialize
 
 ROUNDS = 6
 
@@ -51,7 +52,7 @@ def number_rows(df: DataFrame, order_by: str, name: str = "row") -> DataFrame:
     The sorted rows are checkpointed, so that their partitions stay as they
     are while one small row per partition gives the number of rows before it.
     """
-    ordered = df.orderBy(F.col(order_by).asc_nulls_first()).checkpoint()
+    ordered = materialize(df.orderBy(F.col(order_by).asc_nulls_first()))
     part = ordered.select("*", F.spark_partition_id().alias("_part"),
                           F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at"))
     counts, before = [], 0

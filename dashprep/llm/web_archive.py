@@ -32,7 +32,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "/", path))
+    """The file system of a local, hdfs, gs or s3 address; Spark's s3a and s3n mean s3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/*", "/", path)))
 
 
 def payload_digest(payload: bytes) -> str:

@@ -61,3 +61,8 @@ def test_without_training_rows(spark):
     model = language.train_languages(docs)
     assert language.label_languages(docs, model).first().lang_pred == "und"
     assert language.label_languages(docs.limit(0), model).count() == 0
+
+
+def test_rare_letters_are_letters():
+    words = language.read_words(["\U00031000\U00031001 12", "12 !?"])
+    assert len(words.starts) == 1 and words.letters[-1] == 2
