@@ -20,7 +20,11 @@ MIN_LANGUAGE_SHARE = 0.5    # of a document's letters
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without letters and those in which no language has half of the letters."""
+    """Leave out documents without letters and those in which no language has half of the letters.
+
+    Null and empty texts have no letters.  Documents without an id go too,
+    since later stages could not tell them apart.  Repeated rows stay.
+    """
     model = language.train_languages(docs)
     found = language.label_languages(docs, model).where(
         (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
@@ -28,7 +32,10 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out that an earlier document has, and documents of which nothing is left."""
+    """Take lines out that an earlier document has, and documents of which nothing is left.
+
+    Texts without lines to drop stay as they are, null and empty ones included.
+    """
     kept = line_dedup.drop_repeated_lines(docs)
     emptied = (F.col("n_dropped") > 0) & (F.trim(F.regexp_replace("text", r"\s+", " ")) == "")
     return kept.where(~F.coalesce(emptied, F.lit(False))).withColumn(
@@ -36,20 +43,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.
+
+    Rows that share an id are one document.  Texts without words are like no
+    other and stay.
+    """
     kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item."""
+    """Leave out documents that hold a benchmark item; without items, all stay."""
     items = read_columns(spark, sf_dir, "benchmark", "item_id", "text")
     leaks = decontamination.leaked_items(docs, items).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents that are left into sequences of tokens."""
+    """Pack the documents that are left into sequences of tokens; null texts count as empty."""
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 
