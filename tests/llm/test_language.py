@@ -65,4 +65,4 @@ def test_without_training_rows(spark):
 
 def test_rare_letters_are_letters():
     words = language.read_words(["\U00031000\U00031001 12", "12 !?"])
-    assert len(words.starts) == 1 and words.letters[-1] == 2
+    assert (words.starts.tolist(), words.ends.tolist()) == ([0], [2])
