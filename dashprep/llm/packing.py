@@ -192,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     source = docs.select(F.col(id_col), text_or_empty(text_col).alias("text"))
     size = source.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    n_shards = -(-size // SHARD_BYTES) or 1
+    n_shards = size // SHARD_BYTES or 1                  # no shard is much smaller, so few windows have padding
 
     def pack(table: pa.Table, corpus: Corpus | None = None) -> pa.Table:
         encode = _encoder(shared.value)
