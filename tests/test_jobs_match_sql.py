@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from dashprep.plans import (activity, availability, campaigns, docks, exports, facts, feedback, fleet, orders,
+from dashprep.plans import (activity, audits, availability, campaigns, docks, exports, facts, feedback, fleet, orders,
                             retail, riders, stations, trips, weather)
 from tests.oracle import assert_same
 
@@ -28,6 +28,7 @@ for _module, _names in [
                 "trip_stats_by_district", "monthly_trip_change", "od_district_matrix",
                 "trips_with_stations", "filter_choices", "daily_demand_anomalies"]),
     (availability, ["trip_start_availability", "lost_demand_estimate", "station_rebalancing_plan"]),
+    (audits, ["fare_audit", "fleet_peak_usage", "station_bike_reconciliation"]),
     (campaigns, ["rider_value_segments", "rider_activity_panel", "rider_erasure"]),
     (facts, ["trip_fact_table"]),
     (fleet, ["bike_maintenance_list"]),
