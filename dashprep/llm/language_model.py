@@ -8,9 +8,9 @@ and all others share a class by their last letters.  Each factor is
 normalised, so the probabilities of all words, one unseen word per class of
 endings included, sum to 1.
 
-Both the words that have a vector and the examples learned from grow with the
-corpus.  Spark tasks learn from their own texts, and the changes that they make
-to a vector are averaged, weighted by how often each task used it.
+The words that have a vector grow with the corpus, and every token is learned
+from once.  Spark tasks learn from their own texts, and the changes that they
+make to a vector are averaged, weighted by how often each task used it.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from dashprep.llm.text import (_LOWER, blocks, hash_spans, read_columns, saved,
 ENDINGS = 64                # classes of the words without a vector, by their last letters
 COMMON_WORDS = 200_000      # words whose counts every task holds; the rest are joined
 WIDTH = 24
-ROUNDS, SHARE = 3, 0.06     # times that the tasks' models are averaged, and the share of all tokens learned from in each
-BATCH, NOISE, WORD_NOISE = 256, 32, 4
+ROUNDS = 3                  # times that the tasks' models are averaged; each text is learned from in one of them
+BATCH, NOISE, WORD_NOISE = 2048, 32, 4
 RATE = 0.1
 SLICE = 8192                # tokens scored at once
 ROWS = 512                  # vectors that are averaged together
@@ -170,42 +170,55 @@ class LogBilinear:
         self.used = np.zeros(len(self.vectors), np.float32)
         self.log_class_noise = np.log(NOISE * self.class_share).astype(np.float32)
         self.log_noise = np.log(WORD_NOISE * self.share).astype(np.float32)
+        self.class_of = self.counts.classes(np.arange(self.words))
 
     def _change(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        """One step against the summed gradient of each row, by its own past gradients."""
-        order = np.argsort(rows, kind="stable")
-        cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total, rows = np.add.reduceat(gradient[order], cuts), rows[order[cuts]]
-        self.square[rows] += total * total
-        self.vectors[rows] -= np.float32(rate) * total / np.sqrt(self.square[rows])
-        self.used[rows] += np.diff(cuts, append=len(order))
+        """One step against the summed gradient of each row, by its own past gradients; equal rows are adjacent."""
+        cuts = np.append(0, np.flatnonzero(rows[1:] != rows[:-1]) + 1)
+        self.used[rows[cuts]] += np.diff(cuts, append=len(rows))
+        total, rows = np.add.reduceat(gradient, cuts), rows[cuts]
+        square = self.square.take(rows, axis=0) + total * total
+        self.square[rows] = square
+        self.vectors[rows] -= np.float32(rate) * total / np.sqrt(square)
 
     def learn(self, two: np.ndarray, one: np.ndarray, word: np.ndarray, rng: np.random.Generator, rate: float) -> None:
-        """Tell the words that follow these contexts from draws by frequency, for classes and within clusters."""
-        context, every = self.contexts(one, two), np.arange(len(word))
-        classes, of = self.vectors[self.classes], self.counts.classes(word)
-        odds = 1 / (1 + np.exp(self.log_class_noise - context @ classes.T))
-        error = odds * rng.multinomial(NOISE, self.class_share).astype(np.float32)
-        error[every, of] -= 1 - odds[every, of]
-        back, rows, gradients = error @ classes, [np.arange(self.classes.start, self.classes.stop)], [error.T @ context]
-
-        inside = np.flatnonzero((word >= self.counts.single) & (word < len(self.counts.own)))
-        if len(inside):
-            target = word[inside] - self.counts.single
-            first = target // self.counts.cluster * self.counts.cluster
-            low, high = self.sums[first], self.sums[np.minimum(first + self.counts.cluster, len(self.share))]
-            draws = low[:, None] + rng.random((len(inside), WORD_NOISE)) * (high - low)[:, None]
-            noise = np.clip(np.searchsorted(self.sums, draws, "right") - 1, 0, len(self.share) - 1)
-            picks = np.concatenate([target[:, None], noise], axis=1)
-            members = self.vectors[self.members + picks]
-            scores = np.einsum("tw,tmw->tm", context[inside], members)
-            error = 1 / (1 + np.exp(self.log_noise[picks] - scores))
-            error[:, 0] -= 1
-            back[inside] += np.einsum("tm,tmw->tw", error, members)
-            rows.append(self.members + picks.ravel())
-            gradients.append((error[:, :, None] * context[inside][:, None, :]).reshape(-1, WIDTH + 1))
+        """Tell the words that follow these contexts from draws by frequency, for classes and within clusters.
+
+        All tokens meet the same drawn classes, and those of a cluster the same drawn words.
+        """
+        order = np.argsort(word, kind="stable")                       # so that classes and clusters lie together
+        two, one, word = two[order], one[order], word[order]
+        context, of = self.contexts(one, two), self.classes.start + self.class_of[word]
+        times = rng.multinomial(NOISE, self.class_share)
+        drawn = np.flatnonzero(times)
+        noise, true = self.vectors[self.classes.start + drawn], self.vectors.take(of, axis=0)
+        error = times[drawn].astype(np.float32) / (1 + np.exp(self.log_class_noise[drawn] - context @ noise.T))
+        miss = _missing(context, true, self.log_class_noise[of - self.classes.start])
+        back = error @ noise + miss * true
+        changes = [(of, miss * context), (self.classes.start + drawn, error.T @ context)]
+
+        inside = slice(*np.searchsorted(word, [self.counts.single, len(self.counts.own)]))
+        if inside.start < inside.stop:
+            target, context = word[inside] - self.counts.single, context[inside]
+            cluster = target // self.counts.cluster
+            cuts = np.flatnonzero(np.diff(cluster, prepend=-1))
+            first = cluster[cuts] * self.counts.cluster
+            low, high = self.sums[first, None], self.sums[np.minimum(first + self.counts.cluster, len(self.share)), None]
+            draws = np.sort(low + rng.random((len(cuts), WORD_NOISE)) * (high - low))
+            drawn = np.clip(np.searchsorted(self.sums, draws, "right") - 1, 0, len(self.share) - 1)
+            at = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(target)))
+            noise, true = self.vectors[self.members + drawn].take(at, axis=0), self.vectors.take(self.members + target, axis=0)
+            error = 1 / (1 + np.exp(self.log_noise[drawn][at] - np.einsum("tw,tmw->tm", context, noise)))
+            miss = _missing(context, true, self.log_noise[target])
+            back[inside] += np.einsum("tm,tmw->tw", error, noise) + miss * true
+            apart = np.add.reduceat((error[:, :, None] * context[:, None, :]).reshape(len(target), -1), cuts)
+            changes += [(self.members + target, miss * context), (self.members + drawn.ravel(), apart.reshape(-1, WIDTH + 1))]
         back[:, WIDTH] = 0                                            # the constant stays
-        self._change(np.concatenate([one, self.words + two, *rows]), np.concatenate([back, back, *gradients]), rate)
+        for before, start in ((one, 0), (two, self.words)):
+            order = np.argsort(before, kind="stable")
+            changes.append((start + before[order], back.take(order, axis=0)))
+        for rows, gradient in changes:
+            self._change(rows, gradient, rate)
 
     def log_probabilities(self, numbers: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         """log10 probability of each numbered word, or of its class of endings, after the two before it."""
@@ -226,6 +239,11 @@ class LogBilinear:
         return out / np.log(10)
 
 
+def _missing(context: np.ndarray, true: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
+    """By how much the probability that each true vector is no draw falls short of 1, as a negative column."""
+    return (1 / (1 + np.exp(log_noise - np.einsum("tw,tw->t", context, true))) - 1)[:, None]
+
+
 def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Natural logarithm of the chosen column's share of each row's exponentials."""
     scores -= scores.max(axis=1, keepdims=True)
@@ -245,12 +263,13 @@ def words_before(numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
 def train_log_bilinear(texts: DataFrame, counts: WordCounts) -> LogBilinear:
     """Train on a one-column table of texts, in parallel on its partitions.
 
-    In each round every task draws ``SHARE`` of its tokens at random, starting
-    from the same model.
+    Each text belongs to one round, by its hash, in which its task learns from
+    all of its tokens.  The tasks of a round start from the same model.
     """
     model = LogBilinear(replace(counts, table=None))
     for number in range(ROUNDS if counts.tokens else 0):
-        model.vectors += _averaged_changes(texts, model, number)
+        own = texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(ROUNDS)) == number)
+        model.vectors += _averaged_changes(own, model, number)
     return model
 
 
@@ -268,10 +287,8 @@ def _averaged_changes(texts: DataFrame, model: LogBilinear, number: int) -> np.n
             tokens = read_tokens(batch.column(0))
             words = own.counts.numbers(tokens)
             one, two = words_before(words, tokens.first)
-            drawn = rng.permutation(np.flatnonzero(rng.random(len(words)) < SHARE))
-            for at in np.split(drawn, range(BATCH, len(drawn), BATCH)):
-                if len(at):
-                    own.learn(two[at], one[at], words[at], rng, rate)
+            for at in np.split(rng.permutation(len(words)), range(BATCH, len(words), BATCH)):
+                own.learn(two[at], one[at], words[at], rng, rate)
         change = np.column_stack([(own.vectors - start.vectors) * own.used[:, None], own.used])
         for first in range(0, len(change), ROWS):
             rows = change[first:first + ROWS]

@@ -47,6 +47,18 @@ def test_model_grows_with_the_corpus(spark):
     assert used[1] > 2 * used[0]
 
 
+def test_every_token_is_learned_from_once(spark, monkeypatch):
+    learned = spark.sparkContext.accumulator(0)
+
+    def count(self, two, one, word, rng, rate):
+        learned.add(len(word))
+
+    monkeypatch.setattr(lm.LogBilinear, "learn", count)
+    docs = spark.createDataFrame([(f"w{i} a b",) for i in range(50)] + [("",), ("x " * 5000,)], "text string").repartition(3)
+    lm.train_log_bilinear(docs, lm.count_words(docs))
+    assert learned.value == 50 * 4 + 1 + 5001
+
+
 def test_context_helps_on_held_out_documents(spark, data_root):
     rows = lm.language_model_report(spark, f"{data_root}/sf0.01").where("held_out").collect()
     assert len(rows) > 100
