@@ -2,11 +2,10 @@
 
 Every vector is turned by a random rotation and kept as one sign bit for each
 component, with its length and its alignment: the cosine between the vector
-and its code.  An anchor is rotated too and rounded to whole steps, so that
-counting common bits gives its product with a code.  The alignment splits the
-true product into a part along the code, which is known, and a rest that the
-Cauchy-Schwarz inequality bounds.  Only rows whose interval can hold a wanted
-score are scored exactly.
+and its code.  Anchors are rotated too, and many at a time are multiplied with
+the codes.  The alignment splits the true product into a part along the code,
+which is known, and a rest that the Cauchy-Schwarz inequality bounds.  Only
+rows whose interval can hold a wanted score are scored exactly.
 
 Anchors and vectors are dealt into parts of bounded size, and each part of one
 meets each part of the other.
@@ -26,7 +25,7 @@ from dashprep.llm.text import saved
 
 PART_VALUES = 1 << 22       # components of the vectors or anchors of a part
 LEAST_ROWS = 4_096          # vectors of a part, if there are fewer parts than cores
-QUERY_BITS = 10             # of an anchor's rounded components
+PAIRS = 1 << 20             # anchors times vectors whose bounds are held at once
 LIMITS = np.iinfo(np.int64)
 
 
@@ -48,6 +47,9 @@ class Codes:
     norms: np.ndarray
     aligned: np.ndarray      # cosine between vector and code
 
+    def some(self, at: np.ndarray) -> Codes:
+        return Codes(*(column[at] for column in vars(self).values()))
+
     @staticmethod
     def read(table: pa.Table, width: int) -> Codes:
         def flat(name: str, kind: type) -> np.ndarray:
@@ -65,25 +67,23 @@ def encode(values: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.packbits(turned > 0, axis=1), norms, np.divide(product, norms, out=np.zeros(len(norms)), where=norms > 0)
 
 
-def score_bounds(anchor: np.ndarray, codes: Codes, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest inner product that each vector can have with the anchor."""
-    width = len(anchor)
-    turned = turn @ anchor.astype(float)
-    low, top = turned.min(), turned.max()
-    step = (top - low) / (2**QUERY_BITS - 1) or 1.0
-    whole = np.rint((turned - low) / step).astype(np.int64)
-    rounded = low + step * whole
-    # Sum of the rounded components at a code's ones, from the bits that both have at each binary place.
-    planes = np.packbits((whole >> np.arange(QUERY_BITS)[:, None]) & 1 == 1, axis=1)
-    common = sum(np.bitwise_count(codes.bits & plane).sum(axis=1, dtype=np.int64) << k for k, plane in enumerate(planes))
-    ones = np.bitwise_count(codes.bits).sum(axis=1, dtype=np.int64)
-    along = (2 * (low * ones + step * common) - rounded.sum()) / np.sqrt(width)
-    rest = np.sqrt(np.maximum(0, (rounded**2).sum() - along**2) * np.maximum(0, 1 - codes.aligned**2))
-    # Rounding of the anchor, and of this arithmetic.
-    slack = np.sqrt(((turned - rounded)**2).sum()) + 1e-9 * np.sqrt((turned**2).sum())
-    centre = codes.norms * codes.aligned * along
-    margin = codes.norms * (rest + slack)
-    return centre - margin, centre + margin
+def score_bounds(anchors: np.ndarray, codes: Codes, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest inner product that each vector can have with the anchor, or with each row of anchors."""
+    turned = anchors.astype(float) @ turn.T
+    signs = np.unpackbits(codes.bits, axis=1, count=len(turn)) * 2.0 - 1
+    along = turned @ signs.T / np.sqrt(len(turn))
+    square = (turned**2).sum(axis=-1, keepdims=True)
+    rest = np.sqrt(np.maximum(0, square - along**2)) * np.sqrt(np.maximum(0, 1 - codes.aligned**2))
+    margin = (rest + 1e-9 * np.sqrt(square)) * codes.norms            # the second part for rounding
+    along *= codes.norms * codes.aligned
+    return along - margin, along + margin
+
+
+def all_bounds(anchors: np.ndarray, codes: Codes, turn: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bounds of each anchor in turn."""
+    step = max(1, PAIRS // max(1, len(codes.rows)))
+    for start in range(0, len(anchors), step):
+        yield from zip(*score_bounds(anchors[start:start + step], codes, turn))
 
 
 def exact_scores(anchor: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -172,14 +172,17 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor, positives: int = 5, negat
         return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(names, merged)})
 
     def same_label(left: pa.Table, right: pa.Table) -> pa.Table:
-        codes, turn, found = Codes.read(right, width), rotation(width), []
-        for row, label, anchor in zip(left["row"].to_pylist(), left["label"].to_pylist(), anchor_values(left)):
-            at = np.flatnonzero((codes.labels == label) & (codes.rows != row))
-            if len(at) > positives:
-                least, most = (bound[at] for bound in score_bounds(anchor, codes, turn))
-                at = at[most >= np.partition(least, -positives)[-positives]]
-            scores, at = best_rows(exact_scores(anchor, codes.values[at]), codes, at, positives)
-            found.append([np.full(len(at), row), codes.rows[at], codes.ids[at], scores])
+        every, turn, found = Codes.read(right, width), rotation(width), []
+        rows, labels, anchors = left["row"].to_numpy(), left["label"].to_numpy(), anchor_values(left)
+        for label in np.unique(labels):
+            codes, own = every.some(np.flatnonzero(every.labels == label)), np.flatnonzero(labels == label)
+            for row, anchor, (least, most) in zip(rows[own], anchors[own], all_bounds(anchors[own], codes, turn)):
+                other = codes.rows != row
+                if other.sum() > positives:
+                    other &= most >= np.partition(least[other], -positives)[-positives]
+                at = np.flatnonzero(other)
+                scores, at = best_rows(exact_scores(anchor, codes.values[at]), codes, at, positives)
+                found.append([np.full(len(at), row), codes.rows[at], codes.ids[at], scores])
         return result(found, ["row", "other_row", "other", "score"], 3)
 
     best = _meet(anchors, coded, width, same_label, "row bigint, other_row bigint, other bigint, score bigint")
@@ -189,22 +192,22 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor, positives: int = 5, negat
     best = saved(anchors.join(best, "row"), "anchor-positives")
 
     def other_labels(left: pa.Table, right: pa.Table) -> pa.Table:
-        codes, turn, found = Codes.read(right, width), rotation(width), []
-        for row, label, anchor, wanted in zip(left["row"].to_pylist(), left["label"].to_pylist(), anchor_values(left),
-                                              left["positives"].to_pylist()):
-            wanted = [p for p in wanted if p["score"] >= 0]
-            if not wanted:
-                continue
-            least, most = score_bounds(anchor, codes, turn)
-            reach = [p["score"] for p in wanted]
-            at = np.flatnonzero((codes.labels != label) & (100 * most >= low * min(reach)) & (100 * least <= high * max(reach)))
+        codes, turn, found, anchors = Codes.read(right, width), rotation(width), [], anchor_values(left)
+        for row, label, anchor, wanted, (least, most) in zip(left["row"].to_pylist(), left["label"].to_pylist(), anchors,
+                                                             left["positives"].to_pylist(), all_bounds(anchors, codes, turn)):
+            ranges = [(p["place"], -(-low * p["score"] // 100), high * p["score"] // 100) for p in wanted if p["score"] >= 0]
+            other, reach = codes.labels != label, np.zeros(len(least), bool)
+            for _, floor, top in ranges:
+                # Where enough rows are surely inside the range, the best of it reach the least score of these.
+                sure = least[other & (least >= floor) & (most <= top)]
+                start = np.partition(sure, -negatives)[-negatives] if len(sure) >= negatives else floor
+                reach |= (most >= start) & (least <= top)
+            at = np.flatnonzero(other & reach)
             scores = exact_scores(anchor, codes.values[at])
-            for positive in wanted:
-                floor, top = -(-low * positive["score"] // 100), high * positive["score"] // 100
+            for place, floor, top in ranges:
                 inside = (scores >= floor) & (scores <= top)
                 near, rows = best_rows(scores[inside], codes, at[inside], negatives)
-                found.append([np.full(len(rows), row), np.full(len(rows), positive["place"]), codes.rows[rows],
-                              codes.ids[rows], near])
+                found.append([np.full(len(rows), row), np.full(len(rows), place), codes.rows[rows], codes.ids[rows], near])
         return result(found, ["row", "place", "other_row", "other", "score"], 4)
 
     near = _meet(best, coded, width, other_labels, "row bigint, place bigint, other_row bigint, other bigint, score bigint")

@@ -48,6 +48,16 @@ def test_bounds_hold_and_leave_rows_out():
         assert (high < (anchor @ anchor) * 0.9).mean() > 0.5
 
 
+def test_many_anchors_are_bounded_at_once(monkeypatch):
+    monkeypatch.setattr(hn, "PAIRS", 1000)               # three anchors at a time
+    values, turn = np.random.default_rng(3).integers(-200, 200, (300, 20)), hn.rotation(20)
+    codes = hn.Codes(*[np.arange(300)] * 3, values, *hn.encode(values.astype(float), turn))
+    bounds = list(hn.all_bounds(values[:10], codes, turn))
+    assert len(bounds) == 10
+    for anchor, (low, high) in zip(values, bounds):
+        assert ((low <= values @ anchor) & (values @ anchor <= high)).all()
+
+
 def test_odd_rows(spark):
     rows = [(0, [0.5, 0.25], 1), (1, [1.0, None], 1), (2, [float("nan"), 1.0], 1), (3, [float("inf"), 1.0], 1), (4, None, 1),
             (5, [0.5, 0.3], None), (None, [1.0, 1.0], 1), (6, [0.5, 0.1], 1), (7, [0.4, 0.1], 2), (8, [-0.001, 0.0], 2)]
