@@ -32,10 +32,14 @@ def read_trip_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .parquet(source))
 
 
-def read_reading_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Dock snapshot files as a stream, with the declared schema."""
+def read_reading_stream(spark: SparkSession, source: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Dock snapshot files as a stream, with the declared schema.
+
+    Files that have arrived are taken together, up to about
+    ``bytes_per_batch``: a batch has fixed costs, whatever its size.
+    """
     return (spark.readStream.schema(schemas.DOCK_READINGS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+            .option("maxBytesPerTrigger", bytes_per_batch).parquet(source))
 
 
 # ------------------------------------------------------------ current trips

@@ -86,6 +86,17 @@ def test_ingest_takes_late_readings_and_drops_repeats_across_batches(spark):
     assert spark.read.parquet(bad).count() == len(reasons)
 
 
+def test_files_that_arrived_together_are_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="dashprep-ingest-")
+    source, table = os.path.join(root, "source"), os.path.join(root, "table")
+    rows = [_reading(i, 10, i % 3, 0) for i in range(12)]          # made-up snapshots
+    spark.createDataFrame(rows, schemas.DOCK_READINGS).repartition(4).write.parquet(os.path.join(source, "part0"))
+    jobs.start_readings_ingest(spark, os.path.join(source, "part*"), lambda: spark.createDataFrame([(10,)], "station_id long"),
+                               table, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint")).awaitTermination()
+    assert [name for name in os.listdir(table) if name.startswith("batch_id=")] == ["batch_id=0"]
+    assert jobs.read_ingested_readings(spark, table).count() == len(rows)
+
+
 def test_stream_goes_on_while_its_table_is_compacted(spark):
     root = tempfile.mkdtemp(prefix="dashprep-compact-")
     source, table, checkpoint = (os.path.join(root, name) for name in ("source", "table", "checkpoint"))
