@@ -103,7 +103,9 @@ class Encoder:
         first = words.offsets.to_numpy()
         heads = pc.if_else(whole, texts, words.flatten().take(words.offsets[:-1]))
         coded = words.flatten().dictionary_encode()
-        chunks = [*map(self._whole, heads.to_pylist()), *self._words(coded.dictionary.to_pylist())]
+        # By way of numpy, which makes strings several times as fast as to_pylist.
+        heads, different = (column.to_numpy(zero_copy_only=False).tolist() for column in (heads, coded.dictionary))
+        chunks = [*map(self._whole, heads), *self._words(different)]
         chunk = coded.indices.to_numpy() + len(texts)
         chunk[first[:-1]] = np.arange(len(texts))
 
