@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashprep.llm.text import blocks, read_columns, text_or_empty
+from dashprep.llm.text import SMALL_BLOCK_BYTES, blocks, read_columns, text_or_empty
 
 BUCKETS = 1 << 14           # hashed trigrams: bounds the model at BUCKETS numbers a language
 SWITCH_PENALTY = 12.0       # log-probability a change of language has to gain
@@ -130,7 +130,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in blocks(batches):
+        for batch in blocks(batches, block_bytes=SMALL_BLOCK_BYTES):
             langs = batch.column(0).to_pylist()
             words = read_words(batch.column(1).to_pylist())
             cuts = np.append(words.letters, len(words.trigrams))[words.first]

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashprep.llm.components import connected_components
-from dashprep.llm.text import blocks, read_columns, saved, shingle_sets, text_or_empty
+from dashprep.llm.text import SMALL_BLOCK_BYTES, blocks, read_columns, saved, shingle_sets, text_or_empty
 
 SKETCH = 64
 BLOCK = 400                 # members of a hub's group compared in one task, twice
@@ -53,7 +53,7 @@ def _least_overlap(size: int, percent: int, k: int) -> int:
 def _sketches(docs: DataFrame, percent: int, k: int) -> DataFrame:
     """(id, n_shingles, digest of the whole set, sketch, listed): one row per document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, block_bytes=SMALL_BLOCK_BYTES):
             sets = shingle_sets(batch.column(1))
             sizes = [len(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
@@ -154,7 +154,7 @@ def _group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, block_bytes=SMALL_BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(shingle_sets(batch.column(1)), pa.list_(pa.int64()))], ["id", "shingles"])
 

@@ -22,6 +22,7 @@ from dashprep.session import fresh_folder
 from dashprep.sources.tables import table_path
 
 BLOCK_BYTES = 2 << 20       # text handled at once; longer texts form a block of their own
+SMALL_BLOCK_BYTES = 512 << 10  # where arrays made from a block are many times its size
 BASE = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 

@@ -1,11 +1,14 @@
 """Repeated lines and near-duplicate documents against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dashprep.llm import line_dedup, near_duplicates
+from dashprep.llm import text as text_module
 from dashprep.llm.components import connected_components
 from tests.llm import brute
 
@@ -102,3 +105,24 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (None, 3), (60, 61)], "x int, y int")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 1 for i in range(2, 41)}, 61: 60}
+
+
+def test_sketches_of_many_texts_need_little_memory():
+    class Task:
+        """Runs the function on one batch of rows in this process."""
+
+        def mapInArrow(self, function, schema):
+            return function(iter([batch]))
+
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(400)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    text_module._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in near_duplicates._sketches(Task(), 80, near_duplicates.SKETCH))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 80 << 20
