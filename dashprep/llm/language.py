@@ -23,6 +23,7 @@ BUCKETS = 1 << 14           # hashed trigrams: bounds the model at BUCKETS numbe
 SWITCH_PENALTY = 12.0       # log-probability a change of language has to gain
 MIN_SCRIPT_SHARE = 0.01     # of a language's letters, for the script to be one of its own
 BLOCK_BYTES = 4 << 20
+WORDS_AT_ONCE = 20_000      # whose letters are scored together
 UNKNOWN = "und"
 
 # First and last code point of the scripts that tell languages apart; other letters form script 1.
@@ -80,9 +81,8 @@ def read_words(texts: list[str]) -> Words:
     low = np.concatenate([[0], low, [0]]).astype(np.uint32)
     mixed = (low[:-2] * np.uint32(0x9E3779B1)) ^ (low[1:-1] * np.uint32(0x85EBCA77)) ^ (low[2:] * np.uint32(0xC2B2AE3D))
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    inside = np.flatnonzero(letter[1:-1])
     return Words(starts, ends, offsets, np.searchsorted(starts, offsets), script[starts],
-                 (mixed[inside] >> np.uint32(18)).astype(np.int64), np.cumsum(ends - starts) - (ends - starts))
+                 (mixed[letter[1:-1]] >> np.uint32(18)).astype(np.uint16), np.cumsum(ends - starts) - (ends - starts))
 
 
 @dataclass
@@ -94,7 +94,11 @@ class LanguageModel:
     def path(self, words: Words) -> np.ndarray:
         """Number of each word's language on the best path through its text."""
         n = len(words.starts)
-        score = np.add.reduceat(self.scores[words.trigrams], words.letters) if n else np.zeros((0, 1))
+        score = np.zeros((n, len(self.languages)), np.float32)
+        cuts = np.append(words.letters, len(words.trigrams))
+        for a in range(0, n, WORDS_AT_ONCE):             # letters have a row of scores each
+            b = min(n, a + WORDS_AT_ONCE)
+            score[a:b] = np.add.reduceat(self.scores[words.trigrams[cuts[a]:cuts[b]]], cuts[a:b] - cuts[a])
         allowed = self.scripts[words.script]
         score = np.where(allowed | ~allowed.any(axis=1, keepdims=True), score, score - 1e4).astype(np.float32)
         counts = np.diff(words.first)

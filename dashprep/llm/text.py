@@ -23,6 +23,7 @@ from dashprep.sources.tables import table_path
 
 BLOCK_BYTES = 2 << 20       # text handled at once; longer texts form a block of their own
 SMALL_BLOCK_BYTES = 512 << 10  # where arrays made from a block are many times its size
+HASHED_BYTES = 64 << 10     # hashed at once; longer words are hashed whole
 BASE = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -105,11 +106,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span of bytes, with A-Z lower-cased."""
-    power, inverse = _powers(1 << max(10, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * STEP)
+    """Hash of each span of bytes, with A-Z lower-cased; starts and ends are in order.
+
+    Running sums take many times the size of the bytes, so they cover a part of them at once.
+    """
+    sums = np.zeros(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        origin = starts[at]
+        until = max(at + 1, int(np.searchsorted(ends, origin + HASHED_BYTES, "right")))
+        part = _LOWER[data[origin:ends[until - 1]]].astype(np.uint64)
+        power, inverse = _powers(1 << max(HASHED_BYTES, len(part)).bit_length())
+        running = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * power[:len(part)], out=running[1:])
+        first, last = starts[at:until] - origin, ends[at:until] - origin
+        sums[at:until] = (running[last] - running[first]) * inverse[first]
+        at = until
+    return mix(sums + (ends - starts).astype(np.uint64) * STEP)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Language labels: accuracy on held-out documents, spans of mixed text, odd rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -66,3 +67,18 @@ def test_without_training_rows(spark):
 def test_rare_letters_are_letters():
     words = language.read_words(["\U00031000\U00031001 12", "12 !?"])
     assert (words.starts.tolist(), words.ends.tolist()) == ([0], [2])
+
+
+def test_scores_of_letters_do_not_lie_in_memory_at_once():
+    languages = [f"l{i}" for i in range(40)]
+    model = language.LanguageModel(languages, np.zeros((language.BUCKETS, 40), np.float32),
+                                   np.ones((language.N_SCRIPTS, 40), bool))
+    words = language.read_words(["abcdefghijklmnopqrst " * 500] * 100)     # a million letters: 160 MB of scores
+    tracemalloc.start()
+    try:
+        path = model.path(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert path.tolist() == [0] * 50_000
+    assert peak < 110 << 20
